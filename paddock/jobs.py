@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import championship
+from paddock.plans import championship, circuits, overview, pits, teams, winners
 from paddock.plans.load import loaded_warehouse
 from paddock.plans.warehouse import Warehouse
 
@@ -38,3 +38,63 @@ def final_standings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def final_standings_all_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
     return championship.final_standings_all_seasons(_warehouse(spark, source_dir))
+
+
+def team_efficiency_by_era(spark: SparkSession, source_dir: str) -> DataFrame:
+    return teams.team_efficiency_by_era(_warehouse(spark, source_dir))
+
+
+def season_team_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return teams.season_team_summary(_warehouse(spark, source_dir))
+
+
+def season_team_summary_all_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    return teams.season_team_summary_all_seasons(_warehouse(spark, source_dir))
+
+
+def season_top_teams(spark: SparkSession, source_dir: str) -> DataFrame:
+    return teams.season_top_teams(_warehouse(spark, source_dir))
+
+
+def season_summary_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    return teams.season_summary_view(spark, _warehouse(spark, source_dir), season=2023)
+
+
+def circuit_winner_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    return circuits.circuit_winner_grid(_warehouse(spark, source_dir))
+
+
+def circuit_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return circuits.circuit_extremes(_warehouse(spark, source_dir))
+
+
+def winner_age_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    return winners.winner_age_by_season(_warehouse(spark, source_dir))
+
+
+def winner_age_overall(spark: SparkSession, source_dir: str) -> DataFrame:
+    return winners.winner_age_overall(_warehouse(spark, source_dir))
+
+
+def pit_stop_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pits.pit_stop_entries(_warehouse(spark, source_dir))
+
+
+def gain_by_stop_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pits.gain_by_stop_count(_warehouse(spark, source_dir))
+
+
+def win_rate_by_grid_modern(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pits.win_rate_by_grid_modern(_warehouse(spark, source_dir))
+
+
+def stop_strategy_by_era(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pits.stop_strategy_by_era(_warehouse(spark, source_dir))
+
+
+def warehouse_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return overview.warehouse_kpis(_warehouse(spark, source_dir))
+
+
+def warehouse_kpis_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return overview.warehouse_kpis_approx(_warehouse(spark, source_dir))

@@ -4,8 +4,9 @@ A plain ``row_number() OVER (ORDER BY key)`` moves every row into one task.
 Instead the key range is cut into buckets at approximate quantiles, rows are
 numbered inside their bucket (one window partition per bucket), and each
 bucket adds the number of rows in all lower buckets. Only the bucket
-boundaries (one number per bucket) reach the driver, and only the per-bucket
-offsets (one row per bucket) are broadcast.
+boundaries (one number per bucket) reach the driver, and the per-bucket
+offsets are one array with an entry per bucket, computed once as a scalar
+subquery.
 """
 
 from __future__ import annotations
@@ -48,13 +49,16 @@ def dense_key(df: DataFrame, order_by: str, key_name: str, buckets: int | None =
                                                         for c in (tiebreak or [])]
     tagged = df.withColumn("_bucket", _bucket_of(F.col(order_by), bounds))
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(F.sum("_size").over(
-            Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)).alias("_offset"))
+    # offsets[i] = rows in buckets below i: a prefix sum over one array of
+    # (bucket, size) pairs, one entry per bucket, evaluated once.
+    last = len(bounds)
+    offsets = sizes.agg(F.collect_list(F.struct("_bucket", "_size")).alias("_s")).select(
+        F.transform(F.sequence(F.lit(0), F.lit(last)), lambda i: F.aggregate(
+            F.filter(F.col("_s"), lambda x: x["_bucket"] < i),
+            F.lit(0).cast("long"), lambda acc, x: acc + x["_size"])).alias("_o")).scalar()
     numbered = tagged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols)))
-    return (numbered.join(F.broadcast(offsets), "_bucket")
-            .withColumn(key_name, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_bucket", "_offset", "_local"))
+    return (numbered
+            .withColumn(key_name, (F.element_at(offsets, F.col("_bucket") + 1)
+                                   + F.col("_local")).cast("int"))
+            .drop("_bucket", "_local"))
