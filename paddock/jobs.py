@@ -10,9 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import championship, circuits, overview, pits, teams, winners
+from paddock.plans import (
+    championship, circuits, fact, laps, load, overview, pits, profiling, quality, teams, winners,
+)
 from paddock.plans.load import loaded_warehouse
-from paddock.plans.warehouse import Warehouse
+from paddock.plans.warehouse import Warehouse, read_warehouse_sources
+from paddock.schemas import SOURCE_NAMES, WAREHOUSE_SOURCES
+from paddock.session import scratch_path
+from paddock.sources import raw
+from paddock.sources.store import TableStore
 
 
 def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -98,3 +104,190 @@ def warehouse_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_kpis_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return overview.warehouse_kpis_approx(_warehouse(spark, source_dir))
+
+
+# Dimensions and fact ----------------------------------------------------------
+
+def build_dim_driver(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _warehouse(spark, source_dir).dim_driver
+
+
+def build_dim_team(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _warehouse(spark, source_dir).dim_team
+
+
+def build_dim_circuit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _warehouse(spark, source_dir).dim_circuit
+
+
+def build_dim_race(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _warehouse(spark, source_dir).dim_race
+
+
+def build_dim_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _warehouse(spark, source_dir).dim_status
+
+
+def build_fact_result(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fact.fact_columns(_warehouse(spark, source_dir).fact_result)
+
+
+def results_typed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw.require_source(spark, source_dir, "results")
+
+
+def pit_stop_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fact.pit_stop_counts(raw.require_source(spark, source_dir, "results"),
+                                raw.read_source(spark, source_dir, "pit_stops"))
+
+
+def duplicate_entry_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fact.duplicate_entry_report(raw.require_source(spark, source_dir, "results"))
+
+
+def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _warehouse(spark, source_dir)
+    sources = read_warehouse_sources(spark, source_dir)
+    dims = {name: wh.table(name) for name in
+            ("dim_driver", "dim_team", "dim_circuit", "dim_race", "dim_status")}
+    build = fact.plan_fact(sources["results"], sources["races"], sources["pit_stops"], dims)
+    return fact.FactBuild(build.results, build.resolved, wh.fact_result).reconciliation()
+
+
+# Sources and loads --------------------------------------------------------------
+
+def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw.extract_sources(spark, source_dir, SOURCE_NAMES)[1]
+
+
+def source_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw.source_inventory(spark, source_dir)
+
+
+def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    result = load.warehouse_load(spark, source_dir, scratch_path(spark, "warehouse"))
+    return result.summary()
+
+
+def fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = scratch_path(spark, "upsert")
+    load.warehouse_load(spark, source_dir, root, validate=False)
+    return fact.fact_columns(load.fact_upsert(spark, source_dir, root))
+
+
+# Profiling ----------------------------------------------------------------------
+
+def _sources(spark: SparkSession, source_dir: str, names: list[str]) -> dict:
+    return {name: raw.read_source(spark, source_dir, name) for name in names}
+
+
+def table_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.table_coverage(_sources(spark, source_dir, SOURCE_NAMES))
+
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.null_profile(raw.require_source(spark, source_dir, "results"))
+
+
+def sentinel_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.sentinel_profile(raw.require_source(spark, source_dir, "results"))
+
+
+def pit_coverage_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.pit_coverage_by_year(raw.require_source(spark, source_dir, "pit_stops"),
+                                          raw.require_source(spark, source_dir, "races"))
+
+
+def years_before_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.years_before_coverage(raw.require_source(spark, source_dir, "pit_stops"),
+                                           raw.require_source(spark, source_dir, "races"))
+
+
+def grid_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.grid_histogram(raw.require_source(spark, source_dir, "results"))
+
+
+def grid_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.grid_box_stats(raw.require_source(spark, source_dir, "results"))
+
+
+def gain_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.gain_distribution(raw.require_source(spark, source_dir, "results"))
+
+
+def races_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.races_per_year(raw.require_source(spark, source_dir, "races"))
+
+
+def points_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.points_distribution(raw.require_source(spark, source_dir, "results"))
+
+
+def dnf_rate_by_era(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.dnf_rate_by_era(raw.require_source(spark, source_dir, "results"),
+                                     raw.require_source(spark, source_dir, "races"),
+                                     raw.require_source(spark, source_dir, "finish_status"))
+
+
+def top_teams_by_wins(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.top_teams_by_wins(raw.require_source(spark, source_dir, "results"),
+                                       raw.require_source(spark, source_dir, "constructors"))
+
+
+def status_category_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.status_category_counts(_warehouse(spark, source_dir).dim_status)
+
+
+def win_rate_by_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.win_rate_by_grid(raw.require_source(spark, source_dir, "results"))
+
+
+# Lap times ----------------------------------------------------------------------
+
+def lap_time_trim(spark: SparkSession, source_dir: str) -> DataFrame:
+    return laps.lap_time_trim(raw.require_source(spark, source_dir, "lap_times"))
+
+
+def lap_time_trim_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return laps.lap_time_trim_approx(raw.require_source(spark, source_dir, "lap_times"))
+
+
+def lap_time_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return laps.lap_time_histogram(raw.require_source(spark, source_dir, "lap_times"))
+
+
+def lap_times_trimmed(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = TableStore(spark, scratch_path(spark, "laps"))
+    path = store.write("lap_times_trimmed",
+                       laps.trimmed_laps(raw.require_source(spark, source_dir, "lap_times")))
+    store.publish({"lap_times_trimmed": path})
+    return spark.read.parquet(path)
+
+
+# Checks -------------------------------------------------------------------------
+
+def check_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_row_counts(_sources(spark, source_dir, WAREHOUSE_SOURCES),
+                                    _warehouse(spark, source_dir))
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(_warehouse(spark, source_dir))
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_not_null(_warehouse(spark, source_dir))
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_unique(_warehouse(spark, source_dir))
+
+
+def validate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.validate_warehouse(_sources(spark, source_dir, WAREHOUSE_SOURCES),
+                                      _warehouse(spark, source_dir))
+
+
+def source_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    names = ["results", "drivers", "constructors", "races", "finish_status", "circuits"]
+    return quality.source_orphans(_sources(spark, source_dir, names))
