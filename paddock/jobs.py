@@ -19,6 +19,7 @@ from paddock.schemas import SOURCE_NAMES, WAREHOUSE_SOURCES
 from paddock.session import scratch_path
 from paddock.sources import raw
 from paddock.sources.store import TableStore
+from paddock.streaming import jobs as streams
 
 
 def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -291,3 +292,45 @@ def validate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     names = ["results", "drivers", "constructors", "races", "finish_status", "circuits"]
     return quality.source_orphans(_sources(spark, source_dir, names))
+
+
+# Streams ------------------------------------------------------------------------
+
+def _stream_of(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    found = raw.locate(spark, source_dir, name)
+    if found is None or found[1] != "parquet":
+        raise FileNotFoundError(f"source {name!r} is not a Parquet table in {source_dir}")
+    return streams.source_stream(spark, found[0], name)
+
+
+def lap_times_stream_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = scratch_path(spark, "lap-dedup")
+    streams.lap_times_dedup(_stream_of(spark, source_dir, "lap_times"), f"{out}/table",
+                            f"{out}/checkpoint").wait()
+    return streams.read_lap_times_dedup(spark, f"{out}/table")
+
+
+def pit_stop_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = scratch_path(spark, "pit-counts")
+    streams.pit_stop_counts(_stream_of(spark, source_dir, "pit_stops"), f"{out}/table",
+                            f"{out}/checkpoint").wait()
+    return streams.read_pit_stop_counts(spark, f"{out}/table")
+
+
+def results_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = scratch_path(spark, "results-upsert")
+    wh = _warehouse(spark, source_dir)
+    streams.results_upsert(_stream_of(spark, source_dir, "results"), wh,
+                           raw.require_source(spark, source_dir, "races"),
+                           raw.read_source(spark, source_dir, "pit_stops"),
+                           f"{out}/table", f"{out}/checkpoint").wait()
+    return streams.read_results_upsert(spark, f"{out}/table")
+
+
+def standings_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = scratch_path(spark, "standings")
+    wh = _warehouse(spark, source_dir)
+    streams.standings(_stream_of(spark, source_dir, "results"), wh,
+                      raw.require_source(spark, source_dir, "races"),
+                      f"{out}/table", f"{out}/checkpoint").wait()
+    return streams.read_standings(spark, f"{out}/table")

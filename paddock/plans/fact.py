@@ -109,15 +109,17 @@ class FactBuild:
 
     def reconciliation(self) -> DataFrame:
         """One row: raw_rows = loaded + unresolved + duplicates."""
-        spark = self.results.sparkSession
-        raw = self.results.agg(F.count(F.lit(1))).scalar()
-        resolved = self.resolved.agg(F.count(F.lit(1))).scalar()
-        loaded = self.fact.agg(F.count(F.lit(1))).scalar()
-        return spark.range(1).select(
-            raw.cast("bigint").alias("raw_rows"),
-            loaded.cast("bigint").alias("loaded"),
-            (raw - resolved).cast("bigint").alias("unresolved"),
-            (resolved - loaded).cast("bigint").alias("duplicates"))
+        parts = [df.groupBy().agg(F.count(F.lit(1)).alias("n")).select(F.lit(tag).alias("t"), "n")
+                 for tag, df in (("raw", self.results), ("resolved", self.resolved),
+                                 ("loaded", self.fact))]
+        counts = parts[0].unionByName(parts[1]).unionByName(parts[2]).agg(
+            *[F.max(F.when(F.col("t") == tag, F.col("n"))).alias(tag)
+              for tag in ("raw", "resolved", "loaded")])
+        return counts.select(
+            F.col("raw").cast("bigint").alias("raw_rows"),
+            F.col("loaded").cast("bigint").alias("loaded"),
+            (F.col("raw") - F.col("resolved")).cast("bigint").alias("unresolved"),
+            (F.col("resolved") - F.col("loaded")).cast("bigint").alias("duplicates"))
 
     def report(self) -> dict:
         """Log and return the counts of rows dropped as unresolved and as repeated."""

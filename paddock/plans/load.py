@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -28,7 +29,9 @@ from paddock.functions.labels import DEFAULT_RULES, StatusRules
 from paddock.operators.relational import pick_per_key
 from paddock.plans.fact import FACT_COLUMNS, FactBuild, finish_fact, resolve_results
 from paddock.plans.quality import report_validation, validate_warehouse
-from paddock.plans.warehouse import DIMENSIONS, TABLES, Warehouse, dimensions_from, warehouse_from
+from paddock.plans.warehouse import (
+    DIMENSIONS, TABLES, Warehouse, dimension_builders, warehouse_from,
+)
 from paddock.schemas import WAREHOUSE_SOURCES
 from paddock.session import checkpoint_root
 from paddock.sources import files
@@ -76,9 +79,11 @@ def warehouse_load(spark: SparkSession, source_dir: str, root: str,
     sources, _report = extract_sources(spark, source_dir, WAREHOUSE_SOURCES)
     for name in WAREHOUSE_SOURCES:
         sources.setdefault(name, None)
-    written: dict[str, str] = {}
-    for name, dim in dimensions_from(sources, rules).items():
-        written[name] = store.write(name, dim)
+    builders = dimension_builders(sources, rules)
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(lambda n=name, b=build: store.write(n, b()))
+                   for name, build in builders.items()}
+        written: dict[str, str] = {name: f.result() for name, f in futures.items()}
     stored_dims = {name: spark.read.parquet(written[name]) for name in DIMENSIONS}
     _, build = warehouse_from(sources, stored_dims, current_timestamp_literal())
     written["fact_result"] = store.write("fact_result", build.fact, partition_by=["season"])

@@ -1,9 +1,10 @@
 """Data-quality checks on the warehouse and on the raw sources.
 
 Every check returns rows of (check, subject, expected, actual, passed).
-Counts are scalar subqueries, so a whole report is one plan; orphan counts
-are anti joins, which adaptive execution runs as broadcast joins when the
-parent is small. A failed check is reported, never raised.
+The counts of one report are a union of tagged single-row aggregates, so a
+report is one job however many tables it covers; orphan counts are anti
+joins, which adaptive execution runs as broadcast joins when the parent is
+small. A failed check is reported, never raised.
 """
 
 from __future__ import annotations
@@ -37,38 +38,50 @@ def _count(df: DataFrame) -> Column:
     return df.agg(F.count(F.lit(1))).scalar()
 
 
-def _check_row(spark: SparkSession, check: str, subject: str, expected: Column,
-               actual: Column) -> DataFrame:
-    return spark.range(1).select(
-        F.lit(check).alias("check"), F.lit(subject).alias("subject"),
-        expected.cast("bigint").alias("expected"), actual.cast("bigint").alias("actual"),
-        (expected.cast("bigint") == actual.cast("bigint")).alias("passed"))
+def tagged_count(df: DataFrame, subject: str, name: str = "actual") -> DataFrame:
+    """One row (subject, <name>) with the row count of ``df``."""
+    return df.groupBy().agg(F.count(F.lit(1)).cast("bigint").alias(name)) \
+        .select(F.lit(subject).alias("subject"), name)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _zero_expected(check: str, actual: DataFrame) -> DataFrame:
+    """Rows of a check whose expected value is 0, from (subject, actual) rows."""
+    return actual.select(F.lit(check).alias("check"), "subject",
+                         F.lit(0).cast("bigint").alias("expected"), "actual",
+                         (F.col("actual") == 0).alias("passed"))
+
+
 def check_row_counts(sources: dict[str, DataFrame | None], wh: Warehouse) -> DataFrame:
-    """Each warehouse table's rows against its source's rows; a missing source expects 0."""
+    """Each warehouse table's rows against its source's rows; a missing source expects 0.
+
+    All twelve counts are one job: a union of tagged single-row aggregates.
+    """
     spark = wh.fact_result.sparkSession
-    rows = []
-    for table, source in TABLE_SOURCE.items():
-        src = sources.get(source)
-        expected = _count(src) if src is not None else F.lit(0)
-        rows.append(_check_row(spark, "row_count", table, expected, _count(wh.table(table))))
-    return _union(rows)
+    actual = _union([tagged_count(wh.table(t), t) for t in TABLE_SOURCE])
+    present = [tagged_count(sources[s], t, "expected") for t, s in TABLE_SOURCE.items()
+               if sources.get(s) is not None]
+    absent = [(t, 0) for t, s in TABLE_SOURCE.items() if sources.get(s) is None]
+    expected = _union(present + ([spark.createDataFrame(absent, "subject string, expected bigint")]
+                                 if absent else []))
+    order = spark.createDataFrame([(t, i) for i, t in enumerate(TABLE_SOURCE)],
+                                  "subject string, _pos int")
+    return (order.join(expected, "subject").join(actual, "subject").orderBy("_pos")
+            .select(F.lit("row_count").alias("check"), "subject", "expected", "actual",
+                    (F.col("expected") == F.col("actual")).alias("passed")))
 
 
 def check_foreign_keys(wh: Warehouse) -> DataFrame:
-    """Fact rows whose key is NULL or has no dimension row, per foreign key."""
-    spark = wh.fact_result.sparkSession
-    rows = []
+    """Fact rows whose key is NULL or has no dimension row, per foreign key (one job)."""
+    counts = []
     for key, dim in FOREIGN_KEYS:
         parent = wh.table(dim).select(F.col(key).alias("_k")).distinct()
         orphans = wh.fact_result.select(key).join(parent, F.col(key) == F.col("_k"), "left_anti")
-        rows.append(_check_row(spark, "foreign_key", key, F.lit(0), _count(orphans)))
-    return _union(rows)
+        counts.append(tagged_count(orphans, key))
+    return _zero_expected("foreign_key", _union(counts))
 
 
 def check_not_null(wh: Warehouse) -> DataFrame:
@@ -84,14 +97,12 @@ def check_not_null(wh: Warehouse) -> DataFrame:
 
 def check_unique(wh: Warehouse) -> DataFrame:
     """Key values held by two or more rows (a key held three times counts once)."""
-    spark = wh.fact_result.sparkSession
-    rows = []
+    counts = []
     for table, keys in UNIQUE_KEYS:
         repeated = (wh.table(table).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
                     .where(F.col("_n") > 1))
-        rows.append(_check_row(spark, "unique", f"{table}({','.join(keys)})", F.lit(0),
-                               _count(repeated)))
-    return _union(rows)
+        counts.append(tagged_count(repeated, f"{table}({','.join(keys)})"))
+    return _zero_expected("unique", _union(counts))
 
 
 def validate_warehouse(sources: dict[str, DataFrame | None], wh: Warehouse) -> DataFrame:
@@ -129,14 +140,11 @@ ORPHAN_LINKS = [
 
 def source_orphans(sources: dict[str, DataFrame]) -> DataFrame:
     """Raw rows whose reference is NULL or points to no parent row, for five links."""
-    spark = next(iter(sources.values())).sparkSession
-    rows = []
+    counts = []
     for link, child, ccol, parent, pcol in ORPHAN_LINKS:
         parent_keys = sources[parent].select(F.col(pcol).alias("_k")).distinct()
         orphans = sources[child].select(ccol).join(parent_keys, F.col(ccol) == F.col("_k"),
                                                    "left_anti")
-        n = _count(orphans)
-        rows.append(spark.range(1).select(F.lit(link).alias("link"),
-                                          n.cast("bigint").alias("orphans"),
-                                          (n == 0).alias("ok")))
-    return _union(rows)
+        counts.append(tagged_count(orphans, link, "orphans"))
+    return _union(counts).select(F.col("subject").alias("link"), "orphans",
+                                 (F.col("orphans") == 0).alias("ok"))

@@ -7,6 +7,8 @@ analytic queries take a Warehouse, so they run unchanged on either.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +19,7 @@ from paddock.plans.dimensions import (
 )
 from paddock.plans.fact import FactBuild, plan_fact
 from paddock.schemas import WAREHOUSE_SOURCES
-from paddock.sources.raw import read_source
+from paddock.sources.raw import read_sources
 
 DIMENSIONS = ["dim_driver", "dim_team", "dim_circuit", "dim_race", "dim_status"]
 TABLES = DIMENSIONS + ["fact_result"]
@@ -49,25 +51,36 @@ class Warehouse:
         return plan_warehouse(spark, folder, rules, loaded_at)[0]
 
 
-def dimensions_from(sources: dict[str, DataFrame | None],
-                    rules: StatusRules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """Plan the five dimensions from typed sources (a missing helper table may be None)."""
+def dimension_builders(sources: dict[str, DataFrame | None],
+                       rules: StatusRules = DEFAULT_RULES) -> dict[str, Callable[[], DataFrame]]:
+    """One planning function per dimension; each runs a small job for its key ranges,
+    so independent dimensions can be planned (and written) concurrently."""
     def need(name: str) -> DataFrame:
         if sources.get(name) is None:
             raise FileNotFoundError(f"source {name!r} is required to build the warehouse")
         return sources[name]
     return {
-        "dim_driver": build_dim_driver(need("drivers")),
-        "dim_team": build_dim_team(need("constructors"), sources.get("constructor_results"),
-                                   sources.get("races")),
-        "dim_circuit": build_dim_circuit(need("circuits")),
-        "dim_race": build_dim_race(need("races")),
-        "dim_status": build_dim_status(need("finish_status"), rules),
+        "dim_driver": lambda: build_dim_driver(need("drivers")),
+        "dim_team": lambda: build_dim_team(need("constructors"),
+                                           sources.get("constructor_results"),
+                                           sources.get("races")),
+        "dim_circuit": lambda: build_dim_circuit(need("circuits")),
+        "dim_race": lambda: build_dim_race(need("races")),
+        "dim_status": lambda: build_dim_status(need("finish_status"), rules),
     }
 
 
+def dimensions_from(sources: dict[str, DataFrame | None],
+                    rules: StatusRules = DEFAULT_RULES) -> dict[str, DataFrame]:
+    """Plan the five dimensions from typed sources (a missing helper table may be None)."""
+    builders = dimension_builders(sources, rules)
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(build) for name, build in builders.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def read_warehouse_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame | None]:
-    return {name: read_source(spark, folder, name) for name in WAREHOUSE_SOURCES}
+    return read_sources(spark, folder, WAREHOUSE_SOURCES)
 
 
 def build_dimensions(spark: SparkSession, folder: str,

@@ -29,3 +29,8 @@ def list_children(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """A folder written by a Spark job is complete once its ``_SUCCESS`` marker exists."""
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import warnings
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,13 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame | None
     return typed(read_stored(spark, *found), name)
 
 
+def read_sources(spark: SparkSession, folder: str,
+                 names: list[str]) -> dict[str, DataFrame | None]:
+    """Several sources at once; their schemas are read concurrently."""
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(names)))) as pool:
+        return dict(zip(names, pool.map(lambda n: read_source(spark, folder, n), names)))
+
+
 def require_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     df = read_source(spark, folder, name)
     if df is None:
@@ -93,8 +101,9 @@ def extract_sources(spark: SparkSession, folder: str,
     names = list(names or SOURCE_NAMES)
     tables: dict[str, DataFrame] = {}
     parts = []
-    for name in names:
-        found = locate(spark, folder, name)
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(names)))) as pool:
+        located = list(pool.map(lambda n: _located_stored(spark, folder, n), names))
+    for name, (found, stored) in zip(names, located):
         if found is None:
             warnings.warn(f"source {name!r} is absent from {folder}; skipped", stacklevel=2)
             log.warning("source %s is absent from %s; skipped", name, folder)
@@ -102,7 +111,6 @@ def extract_sources(spark: SparkSession, folder: str,
                 F.lit(name).alias("source"), F.lit(False).alias("present"),
                 F.lit(0).cast("bigint").alias("rows"), F.lit(0).alias("columns")))
             continue
-        stored = read_stored(spark, *found)
         tables[name] = typed(stored, name) if name in RAW_SCHEMAS else stored
         parts.append(stored.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("source"), F.lit(True).alias("present"),
@@ -111,6 +119,11 @@ def extract_sources(spark: SparkSession, folder: str,
     return tables, report
 
 
+def _located_stored(spark: SparkSession, folder: str, name: str):
+    found = locate(spark, folder, name)
+    return found, (read_stored(spark, *found) if found else None)
+
+
 def table_files(spark: SparkSession, folder: str) -> list[tuple[str, str, str]]:
     """(table name, path, format) of every table file directly in ``folder``."""
     found = []
@@ -133,8 +146,10 @@ def source_inventory(spark: SparkSession, folder: str, preview_rows: int = 0) ->
     single Spark job. ``preview_rows`` > 0 logs the first rows of each file.
     """
     parts = []
-    for name, path, fmt in table_files(spark, folder):
-        stored = read_stored(spark, path, fmt)
+    found = table_files(spark, folder)
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(found)))) as pool:
+        stored_all = list(pool.map(lambda f: read_stored(spark, f[1], f[2]), found))
+    for (name, _path, _fmt), stored in zip(found, stored_all):
         if preview_rows:
             for row in stored.limit(preview_rows).collect():
                 log.info("%s: %s", name, row)
