@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import (
-    championship, circuits, fact, laps, load, overview, pits, profiling, quality, teams, winners,
+    championship, circuits, fact, laps, load, overview, pits, profiling, quality, sql, teams,
+    winners,
 )
 from paddock.plans.load import loaded_warehouse
 from paddock.plans.warehouse import Warehouse, read_warehouse_sources
@@ -334,3 +335,10 @@ def standings_stream(spark: SparkSession, source_dir: str) -> DataFrame:
                       raw.require_source(spark, source_dir, "races"),
                       f"{out}/table", f"{out}/checkpoint").wait()
     return streams.read_standings(spark, f"{out}/table")
+
+
+# Analyst SQL ----------------------------------------------------------------------
+
+def parameterised_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sql.run_sql(spark, _warehouse(spark, source_dir), sql.TEAM_SEASON_SQL,
+                       {"season": 2023, "min_points": 0})
