@@ -20,7 +20,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from paddock.functions.labels import FINISHED
@@ -131,11 +131,42 @@ class FactBuild:
 
 
 def plan_fact(results: DataFrame, races: DataFrame, pit_stops: DataFrame | None,
-              dims: dict[str, DataFrame], loaded_at: Column | None = None) -> FactBuild:
+              dims: dict[str, DataFrame], loaded_at: Column | None = None,
+              observed: "FactCounts | None" = None) -> FactBuild:
+    """Plan the fact; with ``observed``, the raw, resolved and loaded row counts are
+    collected while the fact is computed, with no extra pass over the data."""
+    if observed is not None:
+        results = results.observe(observed.raw, F.count(F.lit(1)).alias("rows"))
     resolved = resolve_results(results, races, dims["dim_driver"], dims["dim_team"],
                                dims["dim_circuit"], dims["dim_race"], dims["dim_status"])
+    if observed is not None:
+        resolved = resolved.observe(observed.resolved, F.count(F.lit(1)).alias("rows"))
     first = pick_per_key(resolved, ENTRY_KEYS, "resultId", last=False)
-    return FactBuild(results, resolved, finish_fact(first, pit_stops, loaded_at))
+    fact = finish_fact(first, pit_stops, loaded_at)
+    if observed is not None:
+        fact = fact.observe(observed.loaded, F.count(F.lit(1)).alias("rows"))
+    return FactBuild(results, resolved, fact)
+
+
+class FactCounts:
+    """Row counts observed while the fact is written (paddock.plans.load)."""
+
+    def __init__(self) -> None:
+        self.raw = Observation("fact_raw_rows")
+        self.resolved = Observation("fact_resolved_rows")
+        self.loaded = Observation("fact_loaded_rows")
+
+    def report(self) -> dict:
+        """After the write: log and return the reconciliation counts."""
+        raw = self.raw.get["rows"]
+        resolved = self.resolved.get["rows"]
+        loaded = self.loaded.get["rows"]
+        row = {"raw_rows": raw, "loaded": loaded, "unresolved": raw - resolved,
+               "duplicates": resolved - loaded}
+        log.info("fact_result: %(raw_rows)d raw rows, %(loaded)d loaded, "
+                 "%(unresolved)d dropped for unresolved keys, "
+                 "%(duplicates)d dropped as repeated (driver, race)", row)
+        return row
 
 
 def pit_stop_counts(results: DataFrame, pit_stops: DataFrame | None) -> DataFrame:

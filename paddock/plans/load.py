@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.labels import DEFAULT_RULES, StatusRules
 from paddock.operators.relational import pick_per_key
-from paddock.plans.fact import FACT_COLUMNS, FactBuild, finish_fact, resolve_results
+from paddock.plans.fact import FACT_COLUMNS, FactCounts, finish_fact, resolve_results
 from paddock.plans.quality import report_validation, validate_warehouse
 from paddock.plans.warehouse import (
     DIMENSIONS, TABLES, Warehouse, dimension_builders, warehouse_from,
@@ -85,13 +85,14 @@ def warehouse_load(spark: SparkSession, source_dir: str, root: str,
                    for name, build in builders.items()}
         written: dict[str, str] = {name: f.result() for name, f in futures.items()}
     stored_dims = {name: spark.read.parquet(written[name]) for name in DIMENSIONS}
-    _, build = warehouse_from(sources, stored_dims, current_timestamp_literal())
+    counts = FactCounts()
+    _, build = warehouse_from(sources, stored_dims, current_timestamp_literal(), counts)
     written["fact_result"] = store.write("fact_result", build.fact, partition_by=["season"])
+    counts.report()
     store.publish(written)
     if namespace:
         register_catalog(spark, namespace, written)
     wh = open_warehouse(spark, root, written)
-    FactBuild(build.results, build.resolved, wh.fact_result).report()
     validation = validate_warehouse(sources, wh)
     passed = report_validation(validation) if validate else True
     return LoadResult(store, written, wh, validation, passed)

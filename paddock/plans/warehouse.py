@@ -17,7 +17,7 @@ from paddock.functions.labels import DEFAULT_RULES, StatusRules
 from paddock.plans.dimensions import (
     build_dim_circuit, build_dim_driver, build_dim_race, build_dim_status, build_dim_team,
 )
-from paddock.plans.fact import FactBuild, plan_fact
+from paddock.plans.fact import FactBuild, FactCounts, plan_fact
 from paddock.schemas import WAREHOUSE_SOURCES
 from paddock.sources.raw import read_sources
 
@@ -98,10 +98,11 @@ def plan_warehouse(spark: SparkSession, folder: str, rules: StatusRules = DEFAUL
 
 
 def warehouse_from(sources: dict[str, DataFrame | None], dims: dict[str, DataFrame],
-                   loaded_at: Column | None = None) -> tuple[Warehouse, FactBuild]:
+                   loaded_at: Column | None = None,
+                   observed: FactCounts | None = None) -> tuple[Warehouse, FactBuild]:
     """Plan the fact over the given dimensions and wrap all six tables."""
     if sources.get("results") is None or sources.get("races") is None:
         raise FileNotFoundError("sources 'results' and 'races' are required to build the fact")
     build = plan_fact(sources["results"], sources["races"], sources.get("pit_stops"), dims,
-                      loaded_at)
+                      loaded_at, observed)
     return Warehouse(fact_result=build.fact, **dims), build
