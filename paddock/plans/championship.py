@@ -2,10 +2,16 @@
 
 Drivers who share a name form one series (their points add up), ordered by
 round, then race id, then driver key so the running total is deterministic.
-Two window stages: running total and change along each series (partitioned
-by season and driver name), then the rank among all entries of the same
-season and round. ``rank <= top`` lets Spark cut each rank partition early
-(WindowGroupLimit) before the final filter.
+
+A driver who enters every race would put a whole season in one window
+partition, so each series is cut into blocks of ``BLOCK_RACE_IDS``
+consecutive race ids within a round. The fact holds one row per driver per
+race, so a block holds at most that many rows per driver of the name. The
+running total and the change are computed inside each block and completed
+by a prefix sum over the block totals (one row per block). The rank among
+all entries of the same season and round then uses ``rank <= top``, which
+Spark applies per task before the shuffle (WindowGroupLimit), so a round's
+partition receives at most ``top`` rows (plus ties) from each task.
 """
 
 from __future__ import annotations
@@ -30,17 +36,40 @@ def _season_entries(wh: Warehouse, season: int | None) -> DataFrame:
             .join(wh.dim_race.select("race_sk", "race_id", "round", "race_name"), "race_sk"))
 
 
-def progression(wh: Warehouse, season: int | None = None, top: int = 5) -> DataFrame:
-    """Progression rows with their season, for one season or (None) for all seasons."""
-    entries = _season_entries(wh, season)
-    series = Window.partitionBy("season", "driver").orderBy("round", "race_id", "driver_sk")
-    running = entries.select(
+BLOCK_RACE_IDS = 1024
+SERIES = ["season", "driver"]
+BLOCK = ["season", "driver", "round", "_block"]
+
+
+def running_points(entries: DataFrame, block_race_ids: int = BLOCK_RACE_IDS) -> DataFrame:
+    """Running total and change along each (season, driver name) series, by blocks."""
+    rows = entries.withColumn("_block", F.floor(F.col("race_id") / F.lit(block_race_ids)))
+    in_block = Window.partitionBy(*BLOCK).orderBy("race_id", "driver_sk")
+    local = rows.select(
+        "*",
+        F.sum("points").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias("_local"),
+        F.lag("points").over(in_block).alias("_prev_in_block"))
+    blocks = rows.groupBy(*BLOCK).agg(
+        F.sum("points").alias("_total"),
+        F.max_by("points", F.struct("race_id", "driver_sk")).alias("_last"))
+    along = Window.partitionBy(*SERIES).orderBy("round", "_block")
+    offsets = blocks.select(
+        *BLOCK,
+        F.coalesce(F.sum("_total").over(along.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+        F.lag("_last").over(along).alias("_prev_block_last"))
+    previous = F.coalesce(F.col("_prev_in_block"), F.col("_prev_block_last"), F.lit(0))
+    return local.join(offsets, BLOCK).select(
         "season", "round", "race_id", "race_name", "driver", "driver_sk", "team",
         F.col("points").alias("round_points"),
-        F.sum("points").over(series.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .cast("decimal(15,2)").alias("running_points"),
-        (F.col("points") - F.lag("points", 1, 0).over(series)).cast("decimal(6,2)")
-        .alias("change"))
+        (F.col("_offset") + F.col("_local")).cast("decimal(15,2)").alias("running_points"),
+        (F.col("points") - previous).cast("decimal(6,2)").alias("change"))
+
+
+def progression(wh: Warehouse, season: int | None = None, top: int = 5) -> DataFrame:
+    """Progression rows with their season, for one season or (None) for all seasons."""
+    running = running_points(_season_entries(wh, season))
     in_round = Window.partitionBy("season", "round").orderBy(F.col("running_points").desc())
     ranked = running.withColumn("rank", F.rank().over(in_round))
     return ranked.where(F.col("rank") <= F.lit(top))

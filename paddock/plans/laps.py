@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators.distribution import exact_percentiles, histogram
+from paddock.operators.distribution import bin_index, exact_percentiles
 
 TRIM_COLUMNS = ["total", "p_lo", "p_hi", "kept", "below", "above"]
 
@@ -71,12 +71,49 @@ def trimmed_laps(lap_times: DataFrame, lo: float = 0.01, hi: float = 0.99) -> Da
                            & (seconds >= p_lo) & (seconds <= p_hi))
 
 
+def _stage_range(lo: Column, hi: Column, bins: int) -> tuple[Column, Column]:
+    """Lower edge and bin width; a constant stage is widened to [v - 0.5, v + 0.5]."""
+    start = F.when(lo == hi, lo - F.lit(0.5)).otherwise(lo)
+    end = F.when(lo == hi, hi + F.lit(0.5)).otherwise(hi)
+    return start, (end - start) / F.lit(float(bins))
+
+
 def lap_time_histogram(lap_times: DataFrame, bins: int = 100, lo: float = 0.01,
                        hi: float = 0.99) -> DataFrame:
-    """Histograms of lap seconds before ('all') and after ('trimmed') trimming."""
+    """Histograms of lap seconds before ('all') and after ('trimmed') trimming.
+
+    Three passes over the laps: the trim bounds, both stages' ranges in one
+    aggregation, and one count per (all-bin, trimmed-bin) pair, from which
+    both histograms are summed.
+    """
     values = lap_seconds(lap_times)
+    seconds = F.col("seconds")
     p_lo, p_hi = trim_bounds(lap_times, lo, hi)
-    kept = values.where((F.col("seconds") >= p_lo) & (F.col("seconds") <= p_hi))
-    every = histogram(values, "seconds", bins).select(F.lit("all").alias("stage"), "*")
-    trimmed = histogram(kept, "seconds", bins).select(F.lit("trimmed").alias("stage"), "*")
-    return every.unionByName(trimmed).orderBy("stage", "bin")
+    inside = (seconds >= p_lo) & (seconds <= p_hi)
+    ranges = values.agg(F.min(seconds).alias("a_lo"), F.max(seconds).alias("a_hi"),
+                        F.min(F.when(inside, seconds)).alias("t_lo"),
+                        F.max(F.when(inside, seconds)).alias("t_hi"))
+    a_start, a_width = _stage_range(ranges.select("a_lo").scalar(),
+                                    ranges.select("a_hi").scalar(), bins)
+    t_start, t_width = _stage_range(ranges.select("t_lo").scalar(),
+                                    ranges.select("t_hi").scalar(), bins)
+    pairs = (values.select(bin_index(seconds, a_start, a_width, bins).alias("a_bin"),
+                           F.when(inside, bin_index(seconds, t_start, t_width, bins))
+                           .alias("t_bin"))
+             .groupBy("a_bin", "t_bin").agg(F.count(F.lit(1)).alias("n")))
+    counts = (pairs.groupBy(F.lit("all").alias("stage"), F.col("a_bin").alias("bin"))
+              .agg(F.sum("n").alias("count"))
+              .unionByName(pairs.where(F.col("t_bin").isNotNull())
+                           .groupBy(F.lit("trimmed").alias("stage"), F.col("t_bin").alias("bin"))
+                           .agg(F.sum("n").alias("count"))))
+    frame = lap_times.sparkSession.range(2 * bins).select(
+        F.when(F.col("id") < bins, F.lit("all")).otherwise(F.lit("trimmed")).alias("stage"),
+        (F.col("id") % bins).cast("int").alias("bin"))
+    start = F.when(F.col("stage") == "all", a_start).otherwise(t_start)
+    width = F.when(F.col("stage") == "all", a_width).otherwise(t_width)
+    return (frame.join(F.broadcast(counts), ["stage", "bin"], "left")
+            .select("stage", "bin", (start + F.col("bin") * width).alias("lower"),
+                    (start + (F.col("bin") + 1) * width).alias("upper"),
+                    F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
+            .where(start.isNotNull())
+            .orderBy("stage", "bin"))

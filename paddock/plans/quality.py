@@ -108,11 +108,11 @@ def check_unique(wh: Warehouse) -> DataFrame:
 def validate_warehouse(sources: dict[str, DataFrame | None], wh: Warehouse) -> DataFrame:
     """The 17 row-count, foreign-key and not-null checks plus a summary row."""
     checks = _union([check_row_counts(sources, wh), check_foreign_keys(wh), check_not_null(wh)])
-    failed = checks.agg(F.count_if(~F.col("passed"))).scalar()
-    summary = wh.fact_result.sparkSession.range(1).select(
+    # The summary aggregates the same check plan inside one query, so the
+    # counting stages run once and are reused.
+    summary = checks.agg(F.count_if(~F.col("passed")).cast("bigint").alias("actual")).select(
         F.lit("all").alias("check"), F.lit("warehouse").alias("subject"),
-        F.lit(0).cast("bigint").alias("expected"), failed.cast("bigint").alias("actual"),
-        (failed == 0).alias("passed"))
+        F.lit(0).cast("bigint").alias("expected"), "actual", (F.col("actual") == 0).alias("passed"))
     return checks.unionByName(summary)
 
 
