@@ -10,11 +10,11 @@ from paddock.plans.load import loaded_warehouse
 from paddock.sources.raw import read_source, source_inventory
 
 # Made-up driver rows for the test, in the export's CSV layout.
-DRIVERS_CSV = """driverId,driverRef,number,code,forename,surname,dob,nationality
+DRIVERS_CSV = '''driverId,driverRef,number,code,forename,surname,dob,nationality
 1,ann,44,ANN,Ann,"Alpha, Jr.",1980-01-31,\\N
 2,bob,\\N,NA,Bob,Beta,31/06/1985,
 3,cy,7.0,CYG,"Cy ""The Rocket""",Gamma,1990-02-29,Zarovian
-"""
+'''
 
 
 def test_csv_source_is_read_with_declared_types(spark, tmp_path):
