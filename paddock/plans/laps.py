@@ -24,18 +24,26 @@ def lap_seconds(lap_times: DataFrame) -> DataFrame:
             .select((F.col("milliseconds") / F.lit(1000.0)).alias("seconds")))
 
 
+def _as_literals(bounds: DataFrame) -> tuple[Column, Column]:
+    """The two bounds of a one-row result, fetched once and used as literals.
+
+    Plans that use the bounds several times then do not recompute them.
+    """
+    row = bounds.first()
+    values = row["p"] if row is not None and row["p"] is not None else [None, None]
+    return F.lit(values[0]).cast("double"), F.lit(values[1]).cast("double")
+
+
 def trim_bounds(lap_times: DataFrame, lo: float = 0.01, hi: float = 0.99) -> tuple[Column, Column]:
-    """Exact interpolated percentiles ``lo`` and ``hi`` of lap seconds, as scalar subqueries."""
-    p = exact_percentiles(lap_seconds(lap_times), "seconds", [lo, hi])
-    return p.select(F.col("p")[0]).scalar(), p.select(F.col("p")[1]).scalar()
+    """Exact interpolated percentiles ``lo`` and ``hi`` of lap seconds (one job)."""
+    return _as_literals(exact_percentiles(lap_seconds(lap_times), "seconds", [lo, hi]))
 
 
 def approx_trim_bounds(lap_times: DataFrame, lo: float = 0.01, hi: float = 0.99,
                        accuracy: int = 10000) -> tuple[Column, Column]:
     """Sketch-based percentiles: data values whose rank is within n / accuracy of exact."""
-    p = lap_seconds(lap_times).agg(F.percentile_approx(
-        "seconds", F.array(F.lit(lo), F.lit(hi)), accuracy).alias("p"))
-    return p.select(F.col("p")[0]).scalar(), p.select(F.col("p")[1]).scalar()
+    return _as_literals(lap_seconds(lap_times).agg(F.percentile_approx(
+        "seconds", F.array(F.lit(lo), F.lit(hi)), accuracy).alias("p")))
 
 
 def _trim_counts(lap_times: DataFrame, p_lo: Column, p_hi: Column) -> DataFrame:
