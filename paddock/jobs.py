@@ -342,3 +342,9 @@ def standings_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def parameterised_sql(spark: SparkSession, source_dir: str) -> DataFrame:
     return sql.run_sql(spark, _warehouse(spark, source_dir), sql.TEAM_SEASON_SQL,
                        {"season": 2023, "min_points": 0})
+
+
+def pit_stop_duration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.pit_stop_duration_profile(
+        raw.require_source(spark, source_dir, "pit_stops"),
+        raw.require_source(spark, source_dir, "races"))

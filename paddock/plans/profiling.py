@@ -188,3 +188,21 @@ def win_rate_by_grid(results: DataFrame, max_grid: int = 10) -> DataFrame:
             .select(F.col("grid").cast("int"), "entries",
                     (F.lit(100.0) * F.col("_wins") / F.col("entries")).alias("pct_win"))
             .orderBy("grid"))
+
+
+def pit_stop_duration_profile(pit_stops: DataFrame, races: DataFrame,
+                              long_stop_seconds: float = 60.0) -> DataFrame:
+    """Per season: recorded stops, exact median and 90th percentile of stop seconds, and
+    the % of stops longer than ``long_stop_seconds`` (stops in halted races)."""
+    seconds = (pit_stops.select("raceId", (F.col("milliseconds") / F.lit(1000.0)).alias("s"))
+               .where(F.col("s").isNotNull())
+               .join(races.select("raceId", "year").where(F.col("year").isNotNull()), "raceId"))
+    q = exact_percentiles(seconds, "s", [0.5, 0.9], group_by=["year"])
+    counts = seconds.groupBy("year").agg(
+        F.count(F.lit(1)).alias("stops"),
+        F.count_if(F.col("s") > F.lit(long_stop_seconds)).alias("_long"))
+    return (counts.join(q, "year")
+            .select(F.col("year").cast("int"), "stops",
+                    F.col("p")[0].alias("median_seconds"), F.col("p")[1].alias("p90_seconds"),
+                    (F.lit(100.0) * F.col("_long") / F.col("stops")).alias("pct_long_stops"))
+            .orderBy("year"))
