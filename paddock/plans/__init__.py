@@ -3,7 +3,7 @@
 Some queries have a plain-SQL statement of what they return, kept beside
 their code as ``<query>.sql``. A statement that starts with a comma
 continues the warehouse CTEs of ``warehouse.sql`` (dimensions and fact in
-SQL); the others read the raw sources directly. ``reference_sql`` assembles
+SQL); the others read the raw sources directly. ``sql_statement`` assembles
 the full statement.
 """
 
@@ -20,7 +20,7 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The complete SQL statement for query ``name`` over the raw source tables."""
     body = _strip_comments(_read(name)).strip()
     if body.startswith(","):
@@ -28,5 +28,5 @@ def reference_sql(name: str) -> str:
     return body
 
 
-def has_reference_sql(name: str) -> bool:
+def has_sql_statement(name: str) -> bool:
     return resources.files(__package__).joinpath(f"{name}.sql").is_file()

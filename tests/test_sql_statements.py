@@ -8,7 +8,7 @@ from importlib import resources
 import pytest
 
 from paddock import jobs
-from paddock.plans import reference_sql
+from paddock.plans import sql_statement
 
 from conftest import assert_same_rows
 
@@ -19,14 +19,14 @@ QUERIES = sorted(
 )
 
 
-def test_every_reference_statement_has_a_job():
+def test_every_sql_statement_has_a_job():
     missing = [name for name in QUERIES if not hasattr(jobs, name)]
     assert not missing
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, sf_mid, name):
-    assert_same_rows(getattr(jobs, name)(spark, sf_mid), reference_sql(name), sf_mid)
+def test_matches_sql_statement(spark, sf_mid, name):
+    assert_same_rows(getattr(jobs, name)(spark, sf_mid), sql_statement(name), sf_mid)
 
 
 ODD_QUERIES = [
@@ -38,5 +38,5 @@ ODD_QUERIES = [
 
 
 @pytest.mark.parametrize("name", ODD_QUERIES)
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
-    assert_same_rows(getattr(jobs, name)(spark, odd_dir), reference_sql(name), odd_dir)
+def test_matches_sql_statement_on_odd_rows(spark, odd_dir, name):
+    assert_same_rows(getattr(jobs, name)(spark, odd_dir), sql_statement(name), odd_dir)
