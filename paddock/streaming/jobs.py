@@ -9,7 +9,8 @@ repeats input. Outputs do not depend on micro-batch boundaries:
   one entry per key, spread over the shuffle partitions, and the file sink
   commits each batch exactly once.
 * pit_stop_counts: a streaming aggregation in update mode; each batch
-  writes the new running totals of the keys it touched (KeyedTable).
+  writes the new running totals of the keys it touched (KeyedTable, which
+  compacts every ``compact_every`` batches).
 * results_upsert: each batch resolves its deliveries against the static
   dimensions and writes its last delivery per (driver, race); reads keep the
   highest resultId per key, so identical repeats and replays change nothing.
@@ -87,10 +88,13 @@ def read_lap_times_dedup(spark: SparkSession, output: str) -> DataFrame:
                                              "milliseconds")
 
 
+COMPACT_EVERY = 100
+
+
 def pit_stop_counts(pit_stops: DataFrame, output: str, checkpoint: str,
-                    available_now: bool = True) -> StreamRun:
+                    available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamRun:
     """Running count of pit-stop rows and last stop lap per (raceId, driverId)."""
-    table = KeyedTable(pit_stops.sparkSession, output, ENTRY_KEYS)
+    table = KeyedTable(pit_stops.sparkSession, output, ENTRY_KEYS, compact_every=compact_every)
     totals = (pit_stops.groupBy(*ENTRY_KEYS)
               .agg(F.count(F.lit(1)).alias("stops"), F.max("lap").alias("last_lap")))
     query = (_writer(totals, checkpoint, available_now).outputMode("update")
@@ -111,9 +115,10 @@ def _resolved(batch: DataFrame, wh: Warehouse, races: DataFrame) -> DataFrame:
 
 def results_upsert(results: DataFrame, wh: Warehouse, races: DataFrame,
                    pit_stops: DataFrame | None, output: str, checkpoint: str,
-                   available_now: bool = True) -> StreamRun:
+                   available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamRun:
     """Keep the fact current as deliveries arrive: the last delivery of a key wins."""
-    table = KeyedTable(results.sparkSession, output, FACT_KEYS, version="result_id")
+    table = KeyedTable(results.sparkSession, output, FACT_KEYS, version="result_id",
+                       compact_every=compact_every)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         resolved = _resolved(batch, wh, races)
@@ -129,11 +134,13 @@ def read_results_upsert(spark: SparkSession, output: str) -> DataFrame:
 
 
 def standings(results: DataFrame, wh: Warehouse, races: DataFrame, output: str,
-              checkpoint: str, available_now: bool = True) -> StreamRun:
+              checkpoint: str, available_now: bool = True,
+              compact_every: int = COMPACT_EVERY) -> StreamRun:
     """Final top ten per season, kept current as deliveries arrive (first delivery counts)."""
     spark = results.sparkSession
-    entries = KeyedTable(spark, f"{output}/entries", FACT_KEYS, version="_first")
-    board = KeyedTable(spark, f"{output}/standings", ["season"])
+    entries = KeyedTable(spark, f"{output}/entries", FACT_KEYS, version="_first",
+                         compact_every=compact_every)
+    board = KeyedTable(spark, f"{output}/standings", ["season"], compact_every=compact_every)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         resolved = _resolved(batch, wh, races)

@@ -5,8 +5,13 @@ Each micro-batch writes its changed rows into its own folder
 folder, so the sink is idempotent and, with the query's checkpoint,
 exactly-once. Folders without Spark's commit marker are ignored. Reading
 merges the batch folders: per key, the row with the highest ``version``
-column wins (a delivery id, or the batch id itself). ``compact`` folds the
-batch folders into one snapshot so reads stay cheap as batches accumulate.
+column wins (a delivery id, or the batch id itself).
+
+Every ``compact_every`` batches the merged rows are written once more as
+``compacted=<batch>``; reads then start from the newest committed compaction
+and add only the batch folders after it, so a read touches at most
+``compact_every`` batch folders however long the stream runs. A compaction
+that stops part-way has no commit marker and is ignored.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from paddock.operators.relational import pick_per_key
 from paddock.sources import files
 
 BATCH_PREFIX = "batch="
-COMPACTED = "compacted"
+COMPACTED_PREFIX = "compacted="
 
 
 @dataclass
@@ -29,21 +34,31 @@ class KeyedTable:
     root: str
     keys: list[str]
     version: str = "_batch"
+    compact_every: int = 0
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch's rows; ``_batch`` is added as a column."""
+        """Write one micro-batch's rows (``_batch`` is added as a column), and
+        compact when the batch id is a multiple of ``compact_every``."""
         (rows.withColumn("_batch", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(f"{self.root}/{BATCH_PREFIX}{batch_id:012d}"))
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
 
-    def batch_folders(self) -> list[str]:
+    def _committed(self, prefix: str) -> list[tuple[int, str]]:
         out = []
         for name, is_dir in sorted(files.list_children(self.spark, self.root)):
             path = f"{self.root}/{name}"
-            if is_dir and name.startswith((BATCH_PREFIX, COMPACTED)) \
-                    and files.is_committed(self.spark, path):
-                out.append(path)
+            if is_dir and name.startswith(prefix) and files.is_committed(self.spark, path):
+                out.append((int(name[len(prefix):]), path))
         return out
 
+    def batch_folders(self) -> list[str]:
+        """The newest committed compaction and the committed batches after it."""
+        compactions = self._committed(COMPACTED_PREFIX)
+        start, base = compactions[-1] if compactions else (-1, None)
+        later = [path for batch, path in self._committed(BATCH_PREFIX) if batch > start]
+        return ([base] if base else []) + later
+
     def read(self, schema: str | None = None) -> DataFrame:
         """The current rows: per key, the row with the highest version."""
         folders = self.batch_folders()
@@ -54,8 +69,8 @@ class KeyedTable:
         rows = self.spark.read.parquet(*folders)
         return pick_per_key(rows, self.keys, self.version, last=True)
 
-    def compact(self, label: str) -> str:
-        """Write the merged rows as one snapshot folder that later reads start from."""
-        path = f"{self.root}/{COMPACTED}-{label}"
+    def compact(self, batch_id: int) -> str:
+        """Write the merged rows up to ``batch_id`` as the folder later reads start from."""
+        path = f"{self.root}/{COMPACTED_PREFIX}{batch_id:012d}"
         self.read().write.mode("overwrite").parquet(path)
         return path

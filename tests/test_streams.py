@@ -85,14 +85,16 @@ def test_stream_is_independent_of_batches_and_restarts(spark, sf_small, tmp_path
     def start(checkpoint, output, files):
         release(files)
         stream = streams.source_stream(spark, live, name, max_files_per_trigger=1)
+        # Compacting every second batch exercises reads that start from a compaction.
         if case == "results_upsert":
-            streams.results_upsert(stream, wh, races, pits, output, checkpoint).wait()
+            streams.results_upsert(stream, wh, races, pits, output, checkpoint,
+                                   compact_every=2).wait()
         elif case == "standings":
-            streams.standings(stream, wh, races, output, checkpoint).wait()
+            streams.standings(stream, wh, races, output, checkpoint, compact_every=2).wait()
         elif case == "lap_dedup":
             streams.lap_times_dedup(stream, output, checkpoint).wait()
         else:
-            streams.pit_stop_counts(stream, output, checkpoint).wait()
+            streams.pit_stop_counts(stream, output, checkpoint, compact_every=2).wait()
 
     output = _run_twice(tmp_path, start)
     if case == "results_upsert":
@@ -110,3 +112,5 @@ def test_stream_is_independent_of_batches_and_restarts(spark, sf_small, tmp_path
         want = jobs.pit_stop_counts_stream(spark, sf_small)
     assert _rows(got) == _rows(want)
     assert got.count() > 0
+    if case in ("results_upsert", "pit_counts"):
+        assert any(name.startswith("compacted=") for name in os.listdir(output))
