@@ -33,13 +33,6 @@ def child_counts(parent: DataFrame, child: DataFrame | None, keys: list[str],
             .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint")))
 
 
-def orphan_count(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> Column:
-    """Scalar: child rows whose value is NULL or absent from the parent column."""
-    parent_keys = parent.select(F.col(parent_col).alias("_parent_key")).distinct()
-    orphans = child.join(parent_keys, F.col(child_col) == F.col("_parent_key"), "left_anti")
-    return orphans.agg(F.count(F.lit(1))).scalar()
-
-
 def pick_per_key(df: DataFrame, keys: list[str], order_col: str, last: bool = False) -> DataFrame:
     """One row per key: the row with the lowest (or, with ``last``, highest) ``order_col``.
 

@@ -27,14 +27,13 @@ from pyspark.sql import functions as F
 
 from paddock.functions.labels import DEFAULT_RULES, StatusRules
 from paddock.operators.relational import pick_per_key
-from paddock.plans.fact import FACT_COLUMNS, FactCounts, finish_fact, resolve_results
+from paddock.plans.fact import FactCounts, finish_fact, resolve_results
 from paddock.plans.quality import report_validation, validate_warehouse
 from paddock.plans.warehouse import (
     DIMENSIONS, TABLES, Warehouse, dimension_builders, warehouse_from,
 )
 from paddock.schemas import WAREHOUSE_SOURCES
 from paddock.session import checkpoint_root
-from paddock.sources import files
 from paddock.sources.raw import extract_sources, locate
 from paddock.sources.store import TableStore, current_timestamp_literal, register_catalog
 
@@ -212,11 +211,3 @@ def fact_upsert(spark: SparkSession, source_dir: str, root: str,
     new_manifest = dict(manifest, fact_result=path)
     store.publish(new_manifest)
     return spark.read.parquet(path)
-
-
-def fact_measures(fact: DataFrame) -> DataFrame:
-    return fact.select(*FACT_COLUMNS)
-
-
-def snapshot_exists(spark: SparkSession, path: str) -> bool:
-    return files.is_committed(spark, path)

@@ -118,7 +118,3 @@ TABLE_SOURCE = {
 
 def column_names(spec: list[tuple[str, str]]) -> list[str]:
     return [name for name, _ in spec]
-
-
-def ddl(spec: list[tuple[str, str]]) -> str:
-    return ", ".join(f"`{name}` {dtype}" for name, dtype in spec)

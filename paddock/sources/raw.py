@@ -16,7 +16,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paddock.functions.parsing import coerce
 from paddock.schemas import RAW_SCHEMAS, SOURCE_NAMES
@@ -84,12 +83,6 @@ def require_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df
 
 
-def empty_source(spark: SparkSession, name: str) -> DataFrame:
-    schema = T.StructType([T.StructField(c, T._parse_datatype_string(t), True)
-                           for c, t in RAW_SCHEMAS[name]])
-    return spark.createDataFrame([], schema)
-
-
 def extract_sources(spark: SparkSession, folder: str,
                     names: list[str] | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
     """Read every requested source; absent ones are skipped with a warning.

@@ -211,3 +211,13 @@ def test_upsert_last_delivery_wins_and_keeps_load_time(spark, folder, tmp_path):
     again = load.fact_upsert(spark, folder, root)
     assert sorted(tuple(r[c] for c in FACT_COLUMNS) for r in again.collect()) == \
         sorted(tuple(r[c] for c in FACT_COLUMNS) for r in after.values())
+
+
+def test_load_registers_catalog_tables(spark, folder, tmp_path):
+    root = str(tmp_path / "cat")
+    load.warehouse_load(spark, folder, root, namespace="paddock_test", validate=False)
+    load.warehouse_load(spark, folder, root, namespace="paddock_test", validate=False)
+    rows = spark.sql("SELECT season, count(*) AS n FROM paddock_test.fact_result "
+                     "WHERE season = 2023 GROUP BY season").collect()
+    assert [(r.season, r.n) for r in rows] == [(2023, 8)]
+    assert spark.sql("SELECT count(*) FROM paddock_test.dim_driver").first()[0] == 3
