@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import (
-    championship, circuits, fact, laps, load, overview, pits, profiling, quality, sql, teams,
-    winners,
+    championship, circuits, fact, laps, load, overview, pits, profiling, quality, qualifying, sql,
+    teams, winners,
 )
 from paddock.plans.load import loaded_warehouse
 from paddock.plans.warehouse import Warehouse, read_warehouse_sources
@@ -348,3 +348,7 @@ def pit_stop_duration_profile(spark: SparkSession, source_dir: str) -> DataFrame
     return profiling.pit_stop_duration_profile(
         raw.require_source(spark, source_dir, "pit_stops"),
         raw.require_source(spark, source_dir, "races"))
+
+
+def qualifying_pace(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qualifying.qualifying_pace(raw.require_source(spark, source_dir, "qualifying"))

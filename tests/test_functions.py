@@ -93,3 +93,12 @@ def test_stop_strategy_labels(spark):
     got = [r[0] for r in spark.createDataFrame([(n,) for n in [1, 2, 3, 4, 9, 0]], "n int")
            .select(stop_strategy(F.col("n"))).collect()]
     assert got == ["1 parada", "2 paradas", "3 paradas", "4+ paradas", "4+ paradas", "Sin dato"]
+
+
+def test_lap_time_text_to_exact_seconds(spark):
+    from paddock.plans.qualifying import lap_seconds_text
+    texts = ["1:49.094", "49.5", "\\N", "", "2:05", "1:2:3", "abc", None]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string")
+           .select(lap_seconds_text(F.col("t"))).collect()]
+    assert got == [Decimal("109.094"), Decimal("49.500"), None, None, Decimal("125.000"),
+                   None, None, None]
