@@ -352,3 +352,9 @@ def pit_stop_duration_profile(spark: SparkSession, source_dir: str) -> DataFrame
 
 def qualifying_pace(spark: SparkSession, source_dir: str) -> DataFrame:
     return qualifying.qualifying_pace(raw.require_source(spark, source_dir, "qualifying"))
+
+
+def constructor_points_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.constructor_points_reconciliation(
+        raw.require_source(spark, source_dir, "results"),
+        raw.require_source(spark, source_dir, "constructor_results"))

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.operators.relational import pick_per_key
 from paddock.plans.warehouse import Warehouse
 from paddock.schemas import TABLE_SOURCE
 
@@ -142,3 +143,30 @@ def source_orphans(sources: dict[str, DataFrame]) -> DataFrame:
         counts.append(tagged_count(orphans, link, "orphans"))
     return _union(counts).select(F.col("subject").alias("link"), "orphans",
                                  (F.col("orphans") == 0).alias("ok"))
+
+
+def constructor_points_reconciliation(results: DataFrame,
+                                      constructor_results: DataFrame) -> DataFrame:
+    """Per (race, constructor): points from the results (first delivery of each entry, as
+    the load keeps it) against the constructor-results points.
+
+    A pair present on one side only has NULL for the other side. ``disqualified`` is
+    true when any constructor-results row of the pair has status ``D``. Both sides are
+    aggregated on (raceId, constructorId) first, so the full outer join is co-partitioned.
+    """
+    first = pick_per_key(results.select("raceId", "driverId", "resultId", "constructorId",
+                                        "points"), ["raceId", "driverId"], "resultId")
+    from_results = (first.groupBy("raceId", "constructorId")
+                    .agg(F.sum(F.coalesce(F.col("points"), F.lit(0.0)))
+                         .cast("decimal(10,2)").alias("result_points")))
+    from_constructors = (constructor_results.groupBy("raceId", "constructorId")
+                         .agg(F.sum("points").cast("decimal(10,2)").alias("constructor_points"),
+                              F.max(F.col("status") == F.lit("D")).alias("_disq")))
+    both = from_results.join(from_constructors, ["raceId", "constructorId"], "full")
+    return both.select(
+        "raceId", "constructorId", "result_points", "constructor_points",
+        (F.col("result_points") - F.col("constructor_points")).cast("decimal(11,2)")
+        .alias("difference"),
+        F.coalesce(F.col("_disq"), F.lit(False)).alias("disqualified"),
+        F.coalesce(F.col("result_points") == F.col("constructor_points"), F.lit(False))
+        .alias("agrees"))
