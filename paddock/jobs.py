@@ -358,3 +358,8 @@ def constructor_points_reconciliation(spark: SparkSession, source_dir: str) -> D
     return quality.constructor_points_reconciliation(
         raw.require_source(spark, source_dir, "results"),
         raw.require_source(spark, source_dir, "constructor_results"))
+
+
+def lap_time_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return laps.lap_time_consistency(raw.require_source(spark, source_dir, "lap_times"),
+                                     _warehouse(spark, source_dir))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.functions.numeric import round_ratio
 from paddock.operators.distribution import bin_index, exact_percentiles
 
 TRIM_COLUMNS = ["total", "p_lo", "p_hi", "kept", "below", "above"]
@@ -125,3 +126,36 @@ def lap_time_histogram(lap_times: DataFrame, bins: int = 100, lo: float = 0.01,
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
             .where(start.isNotNull())
             .orderBy("stage", "bin"))
+
+
+def lap_time_consistency(lap_times: DataFrame, wh, lo: float = 0.01,
+                         hi: float = 0.99) -> DataFrame:
+    """Per (race, driver): laps with a time, laps inside the trimmed range, their exact
+    mean (half away from zero, 3 places) and range in seconds, and the entry's finish and
+    gain from the fact (NULL when the fact has no such entry).
+
+    Laps are aggregated per (race, driver) before any join, so a driver holding many
+    laps only adds rows to map-side partial counts.
+    """
+    p_lo, p_hi = trim_bounds(lap_times, lo, hi)
+    seconds = F.col("milliseconds") / F.lit(1000.0)
+    inside = F.col("milliseconds").isNotNull() & (seconds >= p_lo) & (seconds <= p_hi)
+    per_entry = (lap_times.groupBy("raceId", "driverId")
+                 .agg(F.count("milliseconds").alias("timed_laps"),
+                      F.count_if(inside).alias("trimmed_laps"),
+                      F.sum(F.when(inside, F.col("milliseconds"))).alias("_sum_ms"),
+                      F.min(F.when(inside, F.col("milliseconds"))).alias("_min_ms"),
+                      F.max(F.when(inside, F.col("milliseconds"))).alias("_max_ms")))
+    keys = (wh.dim_driver.select(F.col("driver_id").alias("driverId"), "driver_sk"),
+            wh.dim_race.select(F.col("race_id").alias("raceId"), "race_sk"))
+    fact = wh.fact_result.select("driver_sk", "race_sk", "finish", "gain")
+    entries = (per_entry.join(keys[0], "driverId", "left").join(keys[1], "raceId", "left")
+               .join(fact, ["driver_sk", "race_sk"], "left"))
+    mean_ms = round_ratio(F.col("_sum_ms"), F.col("trimmed_laps"), 0, 18)
+    return entries.select(
+        "raceId", "driverId", F.col("timed_laps").cast("bigint"),
+        F.col("trimmed_laps").cast("bigint"),
+        (mean_ms / F.lit(1000)).cast("decimal(12,3)").alias("mean_seconds"),
+        ((F.col("_max_ms") - F.col("_min_ms")).cast("decimal(18,0)") / F.lit(1000))
+        .cast("decimal(12,3)").alias("range_seconds"),
+        "finish", "gain")
