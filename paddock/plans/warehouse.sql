@@ -1,6 +1,6 @@
 -- The five dimensions and the result fact, computed in plain SQL from the raw
 -- source tables (as stored: text columns still hold null tokens). Each
--- query's reference SQL continues this WITH list.
+-- query's SQL statement continues this WITH list.
 WITH
 drivers_t AS (
   SELECT driverId, driverRef,
