@@ -67,9 +67,10 @@ def judge_documents(docs: DataFrame, text_column: str = "text") -> DataFrame:
     ordered = windows.withColumn("ordered", F.when(
         F.size(F.array_distinct("windows")) < F.size("windows"),
         F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))))
-    same = lambda w, i: w["hash"].eqNullSafe(F.get("ordered", i)["hash"])
-    places = ordered.withColumn("places", F.sort_array(F.transform(
-        F.filter("ordered", lambda w, i: same(w, i - 1) | same(w, i + 1)), lambda w: w["at"])))
+    following = F.slice("ordered", F.lit(2), F.greatest(F.size("ordered"), F.lit(1)))
+    twins = F.zip_with("ordered", following, lambda w, x: F.when(w["hash"] == x["hash"], F.array(w["at"], x["at"])))
+    places = ordered.withColumn("places", F.sort_array(F.array_distinct(F.flatten(
+        F.filter(twins, lambda pair: pair.isNotNull())))))
     # Each window adds the words up to the next repeated one, at most its own five.
     steps = F.zip_with("places", F.slice("places", F.lit(2), F.greatest(F.size("places"), F.lit(1))), lambda p, q: F.least(F.lit(5), q - p))
     repeated = F.coalesce(F.aggregate(steps, F.lit(0), lambda total, n: total + n), F.lit(0))
