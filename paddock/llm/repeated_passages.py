@@ -312,3 +312,17 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` without the bytes that ``repeated_passages`` finds, other columns as they came.
+
+    Where a cut goes through a character, its remaining bytes go too. No row is dropped, even if no text is left.
+    """
+    found = repeated_passages(docs, id_column, text_column).where(F.size("spans") > 0)
+    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    cut = found.select(F.col(id_column).alias("id"), "text_hash", rest.alias("rest")).dropDuplicates(["id", "text_hash"])
+    rows = docs.select(F.struct("*").alias("doc"), F.md5(F.coalesce(F.col(text_column), F.lit(""))).alias("hash"))
+    same = F.col(f"doc.`{id_column}`").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text_hash"))
+    text = F.coalesce("rest", F.col(f"doc.`{text_column}`"))
+    return rows.join(cut, same, "left").select(F.col("doc").withField(f"`{text_column}`", text).alias("doc")).select("doc.*")
