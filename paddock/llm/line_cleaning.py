@@ -88,8 +88,10 @@ def judge_documents(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 def clean_documents(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The documents that are kept, with failed lines taken out of their text and their other columns as they came."""
-    kept = judge_documents(docs, text_column).where("kept")
-    return kept.select(F.col("doc").withField(f"`{text_column}`", F.col("clean_text")).alias("doc")).select("doc.*")
+    judged = judge_documents(docs, text_column)
+    # A filter would be pushed below the counts and repeat them inside their own loops; explode drops the nulls instead.
+    cleaned = F.when(F.col("kept"), F.array(F.col("doc").withField(f"`{text_column}`", F.col("clean_text"))))
+    return judged.select(F.explode(cleaned).alias("doc")).select("doc.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
