@@ -49,7 +49,7 @@ def fit(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray) -> tuple[np.n
     """Weights of all features and the bias. Without texts of both classes every score is the toxic share."""
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     width = 1 << FEATURE_BITS
-    if labels.min(initial=1) == labels.max(initial=0):
+    if labels.min(initial=1) >= labels.max(initial=0):
         return np.zeros(width), float(np.log(share / (1 - share)))
     toxic = np.bincount(columns, labels[rows], width) + 1
     other = np.bincount(columns, 1 - labels[rows], width) + 1
