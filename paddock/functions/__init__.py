@@ -1,8 +1,8 @@
 """Column expressions: lenient parsing, stored labels and exact rounding."""
 
 from paddock.functions.labels import (
-    DEFAULT_RULES, ERA_BOUNDS, ERA_LABELS, EXTENDED_RULES, FINISHED, MECHANICAL,
-    RULE_PRESETS, STRATEGY_LABELS, UNKNOWN_ERA, StatusRules, era_label, status_category,
+    DEFAULT_RULES, ERA_BOUNDS, ERA_LABELS, FINISHED, MECHANICAL,
+    STRATEGY_LABELS, UNKNOWN_ERA, StatusRules, era_label, status_category,
     stop_strategy,
 )
 from paddock.functions.numeric import (
@@ -14,8 +14,8 @@ from paddock.functions.parsing import (
 )
 
 __all__ = [
-    "DEFAULT_RULES", "ERA_BOUNDS", "ERA_LABELS", "EXTENDED_RULES", "FINISHED", "MECHANICAL",
-    "NULL_TOKENS", "RULE_PRESETS", "STRATEGY_LABELS", "UNKNOWN_ERA", "StatusRules",
+    "DEFAULT_RULES", "ERA_BOUNDS", "ERA_LABELS", "FINISHED", "MECHANICAL",
+    "NULL_TOKENS", "STRATEGY_LABELS", "UNKNOWN_ERA", "StatusRules",
     "clean_text", "coerce", "completed_years", "era_label", "parse_as", "parse_date",
     "parse_double", "parse_integer", "parse_truncated", "round_half_even", "round_percent",
     "round_ratio", "status_category", "stop_strategy",

@@ -8,6 +8,8 @@ functions in paddock.plans directly for other values.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import (
@@ -15,13 +17,15 @@ from paddock.plans import (
     teams, winners,
 )
 from paddock.plans.load import loaded_warehouse
-from paddock.plans.warehouse import Warehouse, read_warehouse_sources
+from paddock.plans.warehouse import Warehouse, dimension_builders, read_warehouse_sources
 from paddock.schemas import SOURCE_NAMES, WAREHOUSE_SOURCES
 from paddock.session import scratch_path
 from paddock.sources import raw
 from paddock.sources.store import TableStore
 from paddock.streaming import jobs as streams
 
+log = logging.getLogger(__name__)
+
 
 def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """The published warehouse of these sources, loaded on first use."""
@@ -110,27 +114,34 @@ def warehouse_kpis_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Dimensions and fact ----------------------------------------------------------
 
+def _dimension(spark: SparkSession, source_dir: str, name: str, sources: list[str]) -> DataFrame:
+    """One dimension, built from its own sources only."""
+    return dimension_builders(raw.read_sources(spark, source_dir, sources))[name]()
+
+
 def build_dim_driver(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).dim_driver
+    return _dimension(spark, source_dir, "dim_driver", ["drivers"])
 
 
 def build_dim_team(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).dim_team
+    return _dimension(spark, source_dir, "dim_team", ["constructors", "constructor_results", "races"])
 
 
 def build_dim_circuit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).dim_circuit
+    return _dimension(spark, source_dir, "dim_circuit", ["circuits"])
 
 
 def build_dim_race(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).dim_race
+    return _dimension(spark, source_dir, "dim_race", ["races"])
 
 
 def build_dim_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).dim_status
+    return _dimension(spark, source_dir, "dim_status", ["finish_status"])
 
 
 def build_fact_result(spark: SparkSession, source_dir: str) -> DataFrame:
+    for row in fact_reconciliation(spark, source_dir).collect():  # one row per outcome
+        log.warning("result rows: %s", ", ".join(f"{name} {value}" for name, value in row.asDict().items()))
     return fact.fact_columns(_warehouse(spark, source_dir).fact_result)
 
 
@@ -237,7 +248,7 @@ def top_teams_by_wins(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def status_category_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiling.status_category_counts(_warehouse(spark, source_dir).dim_status)
+    return profiling.status_category_counts(build_dim_status(spark, source_dir))
 
 
 def win_rate_by_grid(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -286,8 +297,10 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.validate_warehouse(_sources(spark, source_dir, WAREHOUSE_SOURCES),
-                                      _warehouse(spark, source_dir))
+    report = quality.validate_warehouse(_sources(spark, source_dir, WAREHOUSE_SOURCES),
+                                        _warehouse(spark, source_dir))
+    quality.report_validation(report)
+    return report
 
 
 def source_orphans(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
     lo = F.when(lo_raw == hi_raw, lo_raw - F.lit(0.5)).otherwise(lo_raw)
     hi = F.when(lo_raw == hi_raw, hi_raw + F.lit(0.5)).otherwise(hi_raw)
     width = (hi - lo) / F.lit(float(bins))
-    counts = (v.select(bin_index(F.col("v"), lo, width, bins).alias("bin"))
+    counts = (v.select(bin_index(F.col("v"), lo, hi, bins).alias("bin"))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("count")))
     spark = values.sparkSession
     frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
@@ -41,9 +41,12 @@ def histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
             .where(lo.isNotNull()))
 
 
-def bin_index(value: Column, lo: Column, width: Column, bins: int) -> Column:
-    """floor((value - lo) / width), with the maximum folded into the last bin."""
-    return F.least(F.floor((value - lo) / width).cast("int"), F.lit(bins - 1))
+def bin_index(value: Column, lo: Column, hi: Column, bins: int) -> Column:
+    """The equal-width bin of a value in [lo, hi], with the maximum folded into the last bin.
+
+    Dividing last keeps whole numbers on a bin's lower edge in that bin.
+    """
+    return F.least(F.floor((value - lo) * F.lit(float(bins)) / (hi - lo)).cast("int"), F.lit(bins - 1))
 
 
 def exact_percentiles(values: DataFrame, column: str, probabilities: Sequence[float],

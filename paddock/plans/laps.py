@@ -106,8 +106,10 @@ def lap_time_histogram(lap_times: DataFrame, bins: int = 100, lo: float = 0.01,
                                     ranges.select("a_hi").scalar(), bins)
     t_start, t_width = _stage_range(ranges.select("t_lo").scalar(),
                                     ranges.select("t_hi").scalar(), bins)
-    pairs = (values.select(bin_index(seconds, a_start, a_width, bins).alias("a_bin"),
-                           F.when(inside, bin_index(seconds, t_start, t_width, bins))
+    whole = lambda value: F.round(value * F.lit(1000.0))  # bins are found in whole milliseconds
+    in_bin = lambda start, width: bin_index(whole(seconds), whole(start), whole(start + width * F.lit(float(bins))), bins)
+    pairs = (values.select(in_bin(a_start, a_width).alias("a_bin"),
+                           F.when(inside, in_bin(t_start, t_width))
                            .alias("t_bin"))
              .groupBy("a_bin", "t_bin").agg(F.count(F.lit(1)).alias("n")))
     counts = (pairs.groupBy(F.lit("all").alias("stage"), F.col("a_bin").alias("bin"))

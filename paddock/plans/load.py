@@ -118,7 +118,7 @@ def reload_after_stop(spark: SparkSession, source_dir: str, root: str,
 
 
 def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Identity of the sources' current files: names, sizes and modification times."""
+    """Identity of the sources' current files, in nested folders too: paths, sizes and modification times."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = [source_dir.rstrip("/")]
@@ -128,30 +128,30 @@ def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
             parts.append(f"{name}:absent")
             continue
         path = jvm.org.apache.hadoop.fs.Path(found[0])
-        fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        status = fs.getFileStatus(path)
-        parts.append(f"{name}:{summary.getLength()}:{summary.getFileCount()}:"
-                     f"{status.getModificationTime()}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+        listing = path.getFileSystem(conf).listFiles(path, True)
+        while listing.hasNext():
+            status = listing.next()
+            parts.append(f"{name}:{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
-_OPENED: dict[tuple[int, str], Warehouse] = {}
+_OPENED: dict[tuple[str, str], Warehouse] = {}
 
 
-def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+def loaded_warehouse(spark: SparkSession, source_dir: str, refresh: bool = False) -> Warehouse:
     """The warehouse of ``source_dir``, loading it once per set of source files.
 
-    The load is published under the session's checkpoint folder, keyed by
-    the sources' fingerprint, and reused by later queries of any session
-    that shares the folder; changed sources get a fresh load.
+    The load is published under the application's checkpoint folder, keyed by
+    the sources' fingerprint, and reused by its later queries; changed sources
+    get a fresh load. A source rewritten with its size and time unchanged looks
+    the same: pass ``refresh`` to load it again.
     """
-    key = (id(spark), source_fingerprint(spark, source_dir))
-    if key in _OPENED:
+    key = (spark.sparkContext.applicationId, source_fingerprint(spark, source_dir))
+    if key in _OPENED and not refresh:
         return _OPENED[key]
     root = f"{checkpoint_root(spark)}/paddock-warehouse/{key[1]}"
     store = TableStore(spark, root)
-    manifest = store.current_manifest()
+    manifest = None if refresh else store.current_manifest()
     if manifest is None:
         manifest = warehouse_load(spark, source_dir, root, validate=False).manifest
     wh = open_warehouse(spark, root, manifest)
@@ -210,4 +210,4 @@ def fact_upsert(spark: SparkSession, source_dir: str, root: str,
     path = store.write("fact_result", merged, partition_by=["season"])
     new_manifest = dict(manifest, fact_result=path)
     store.publish(new_manifest)
-    return spark.read.parquet(path)
+    return store.read("fact_result", new_manifest)

@@ -60,10 +60,10 @@ def win_rate_by_grid_modern(wh: Warehouse, from_season: int = PIT_DATA_FROM,
     rows = pit_stop_entries(wh, from_season, eras).where(F.col("grid") <= max_grid)
     return (rows.groupBy("grid")
             .agg(F.count(F.lit(1)).alias("entries"),
-                 F.avg(F.when(F.col("finish") == 1, 1.0).otherwise(0.0)).alias("_win"))
+                 F.count_if(F.col("finish") == 1).alias("_wins"))
             .where(F.col("entries") >= min_entries)
             .select("grid", "entries",
-                    round_half_even(F.col("_win") * F.lit(100.0)).alias("pct_win"))
+                    round_half_even(F.lit(100.0) * F.col("_wins") / F.col("entries")).alias("pct_win"))
             .orderBy("grid"))
 
 

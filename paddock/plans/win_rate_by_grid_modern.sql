@@ -5,5 +5,5 @@
   WHERE f.stops > 0 AND f.grid > 0 AND f.season >= 1994 AND f.grid <= 10
 )
 SELECT grid, count(*) AS entries,
-       round_even(avg(CASE WHEN finish = 1 THEN 1.0 ELSE 0.0 END) * 100.0, 1) AS pct_win
+       round_even(100.0 * count(*) FILTER (finish = 1) / count(*), 1) AS pct_win
 FROM p GROUP BY grid HAVING count(*) >= 30

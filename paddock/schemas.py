@@ -116,5 +116,13 @@ TABLE_SOURCE = {
 }
 
 
+def stored_schema(table: str) -> str | None:
+    """The declared columns of a stored warehouse table, as DDL; None for other tables."""
+    spec = WAREHOUSE_TABLES.get(table)
+    if spec is None:
+        return None
+    return ", ".join(f"{name} {kind}" for name, kind in spec + (FACT_LINEAGE if table == "fact_result" else []))
+
+
 def column_names(spec: list[tuple[str, str]]) -> list[str]:
     return [name for name, _ in spec]

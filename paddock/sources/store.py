@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.schemas import stored_schema
 from paddock.sources import files
 
 log = logging.getLogger(__name__)
@@ -109,7 +110,9 @@ class TableStore:
         manifest = manifest if manifest is not None else self.current_manifest()
         if not manifest or table not in manifest:
             raise FileNotFoundError(f"no published snapshot of {table} under {self.root}")
-        return self.spark.read.parquet(manifest[table])
+        declared = stored_schema(table)
+        reader = self.spark.read.schema(declared) if declared else self.spark.read
+        return reader.parquet(manifest[table])
 
 
 def register_catalog(spark: SparkSession, namespace: str, tables: dict[str, str]) -> None:

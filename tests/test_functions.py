@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from paddock.functions import (
-    EXTENDED_RULES, completed_years, era_label, parse_date, parse_integer, parse_truncated,
+    StatusRules, completed_years, era_label, parse_date, parse_integer, parse_truncated,
     round_half_even, round_percent, round_ratio, status_category, stop_strategy,
 )
 from paddock.functions.parsing import clean_text
@@ -56,8 +56,9 @@ def test_status_categories(spark):
     texts = ["Finished", "+1 Lap", "lapped", "ENGINE fire", "Dampers", "Withdrew", None,
              "Collision damage", "Did not qualify", "Radiator", "Did not prequalify"]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
+    own = StatusRules(mechanical=["Radiator"], accident=[], disqualified=["Did not prequalify"])
     got = [tuple(r) for r in df.select(status_category(F.col("s")),
-                                       status_category(F.col("s"), EXTENDED_RULES)).collect()]
+                                       status_category(F.col("s"), own)).collect()]
     assert [g[0] for g in got] == [
         "Finalizado", "Finalizado", "Otro", "Abandono mecanico", "Abandono mecanico", "Otro",
         "Otro", "Accidente", "Descalificado", "Otro", "Otro"]
