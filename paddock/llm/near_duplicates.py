@@ -122,9 +122,9 @@ def _similar_size(one: str, other: str) -> F.Column:
     return F.least(one, other) >= SIMILARITY * F.greatest(one, other)
 
 
-def _still_open(crowded: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _still_open(crowded: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of bands whose texts lie in several classes, and those of them outside the band's largest class."""
-    placed = crowded.join(connected_components(links), "node", "left").select(
+    placed = crowded.join(labels, "node", "left").select(
         "key", "node", "weight", F.coalesce("component", "node").alias("class"))
     sizes = placed.groupBy("key", "class").agg(F.count("*").alias("n"))
     split = sizes.groupBy("key").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("rows"),
@@ -135,8 +135,8 @@ def _still_open(crowded: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFr
     return rows, outside
 
 
-def _all_links(crowded: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) that join all candidate texts into their classes.
+def _joined_classes(crowded: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, component) for all candidate texts that have a link.
 
     First, each text is compared with the smallest text of its bands. While the
     comparisons left would outnumber the candidates several times, one more text
@@ -145,17 +145,19 @@ def _all_links(crowded: DataFrame, texts: DataFrame) -> DataFrame:
     centres = crowded.groupBy("key").agg(F.min(F.struct("node", "weight")).alias("c"))
     pairs = crowded.join(centres, "key").where("node <> c.node").where(_similar_size("weight", "c.weight"))
     links = stored(_linked(pairs.select(F.col("c.node").alias("a"), F.col("node").alias("b")).distinct(), texts), "links")
-    bound, found, last = 4 * crowded.count(), links, False
+    bound, found, last, labels = 4 * crowded.count(), links, False, connected_components(links)
     while not last:
-        rows, outside = _still_open(crowded, links)
+        rows, outside = _still_open(crowded, labels)
         last = (outside.agg(F.sum("rows")).first()[0] or 0) <= bound or found.isEmpty()
         if not last:
             outside = outside.groupBy("key").agg(F.min(F.struct("node_a", "weight_a", "class_a")).alias("c")).select("key", "c.*")
         apart = (F.col("class_a") != F.col("class")) & (F.col("main") | (F.col("node_a") < F.col("node")) | F.lit(not last))
         pairs = outside.drop("rows").join(rows, "key").where(apart).where(_similar_size("weight", "weight_a"))
         found = stored(_linked(pairs.select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct(), texts), "links")
-        links = links.union(found)
-    return links
+        if not found.isEmpty():
+            links = links.union(found)
+            labels = connected_components(links)
+    return labels
 
 
 def _classes(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -170,7 +172,7 @@ def _classes(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     crowded = stored(banded.join(shared, "key"), "candidates")
     texts = rows.select("node", "text").join(crowded.select("node").distinct(), "node", "left_semi")
     texts = stored(texts.groupBy("node").agg(F.first("text").alias("text")), "candidate-texts")
-    labels = connected_components(_all_links(crowded, texts))
+    labels = _joined_classes(crowded, texts)
     return stored(signed.select("id", "node").join(labels, "node", "left").select(
         "id", "node", F.coalesce("component", "node").alias("class")), "classes")
 
