@@ -20,6 +20,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -156,11 +157,17 @@ class FactCounts:
         self.resolved = Observation("fact_resolved_rows")
         self.loaded = Observation("fact_loaded_rows")
 
+    @staticmethod
+    def _rows(observed: Observation) -> int:
+        """An input found empty at run time is planned away, and its observation with it."""
+        try:
+            return observed.get["rows"]
+        except Py4JJavaError:
+            return 0
+
     def report(self) -> dict:
         """After the write: log and return the reconciliation counts."""
-        raw = self.raw.get["rows"]
-        resolved = self.resolved.get["rows"]
-        loaded = self.loaded.get["rows"]
+        raw, resolved, loaded = (self._rows(o) for o in (self.raw, self.resolved, self.loaded))
         row = {"raw_rows": raw, "loaded": loaded, "unresolved": raw - resolved,
                "duplicates": resolved - loaded}
         log.info("fact_result: %(raw_rows)d raw rows, %(loaded)d loaded, "
