@@ -18,9 +18,9 @@ from paddock.plans import (
 )
 from paddock.plans.load import loaded_warehouse
 from paddock.plans.warehouse import Warehouse, dimension_builders, read_warehouse_sources
-from paddock.schemas import SOURCE_NAMES, WAREHOUSE_SOURCES
+from paddock.schemas import SOURCE_NAMES, SPRINT_RESULTS, WAREHOUSE_SOURCES
 from paddock.session import scratch_path
-from paddock.sources import raw
+from paddock.sources import raw, store
 from paddock.sources.store import TableStore
 from paddock.streaming import jobs as streams
 
@@ -376,3 +376,26 @@ def constructor_points_reconciliation(spark: SparkSession, source_dir: str) -> D
 def lap_time_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     return laps.lap_time_consistency(raw.require_source(spark, source_dir, "lap_times"),
                                      _warehouse(spark, source_dir))
+
+
+def laps_led_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    return laps.laps_led_by_season(*[raw.require_source(spark, source_dir, name)
+                                     for name in ("lap_times", "races", "drivers")])
+
+
+def circuit_winner_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    return circuits.circuit_winner_map(_warehouse(spark, source_dir))
+
+
+def season_points_with_sprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    found = raw.locate(spark, source_dir, "sprint_results")
+    if found is None:
+        raise FileNotFoundError(f"source 'sprint_results' is absent from {source_dir}")
+    sprints = raw.typed(raw.read_stored(spark, *found), "sprint_results", SPRINT_RESULTS)
+    return championship.season_points_with_sprints(_warehouse(spark, source_dir), sprints)
+
+
+def catalog_columns(spark: SparkSession, source_dir: str, namespace: str = "paddock") -> DataFrame:
+    """Load the warehouse into ``namespace`` and list its tables' columns."""
+    load.warehouse_load(spark, source_dir, scratch_path(spark, "warehouse"), namespace, validate=False)
+    return store.catalog_columns(spark, namespace)

@@ -123,3 +123,29 @@ def final_standings_all_seasons(wh: Warehouse) -> DataFrame:
             .where(F.col("_pos") <= 10)
             .orderBy("season", "_pos")
             .select("season", "rank", "driver", "team", "running_points"))
+
+
+def season_points_with_sprints(wh: Warehouse, sprints: DataFrame) -> DataFrame:
+    """Per (season, driver): points from grands prix and from sprints, their sum, and the
+    rank by the sum and by grands prix alone.
+
+    Of several deliveries of one sprint entry the first (lowest result id) counts, as in
+    the fact; sprint entries of unknown drivers or races are left out.
+    """
+    drivers = wh.dim_driver.select("driver_sk", "driver_id", F.col("driver_name").alias("driver"))
+    points = F.coalesce(F.col("points"), F.lit(0)).cast("decimal(5,2)")
+    first = sprints.groupBy("raceId", "driverId").agg(F.min_by(points, "resultId").alias("sprint"))
+    sprint = (first.join(wh.dim_race.select(F.col("race_id").alias("raceId"), "season"), "raceId")
+              .join(drivers.select("driver_sk", F.col("driver_id").alias("driverId")), "driverId")
+              .select("season", "driver_sk", F.lit(0).cast("decimal(5,2)").alias("prix"), "sprint"))
+    prix = wh.fact_result.select("season", "driver_sk", F.col("points").alias("prix"),
+                                 F.lit(0).cast("decimal(5,2)").alias("sprint"))
+    sums = prix.unionByName(sprint).groupBy("season", "driver_sk").agg(
+        F.sum("prix").cast("decimal(15,2)").alias("grand_prix_points"),
+        F.sum("sprint").cast("decimal(15,2)").alias("sprint_points"))
+    total = (F.col("grand_prix_points") + F.col("sprint_points")).cast("decimal(15,2)")
+    season = Window.partitionBy("season")
+    return (sums.withColumn("total_points", total).join(drivers, "driver_sk")
+            .select("season", "driver_id", "driver", "grand_prix_points", "sprint_points", "total_points",
+                    F.rank().over(season.orderBy(F.desc("total_points"))).alias("rank"),
+                    F.rank().over(season.orderBy(F.desc("grand_prix_points"))).alias("grand_prix_rank")))

@@ -1,11 +1,13 @@
 -- Per (race, driver): timed laps, laps inside the 1st..99th percentile range, their exact mean and range.
-, bounds AS (
+, laps AS (
+  SELECT raceId, driverId, lap, min(milliseconds) AS milliseconds FROM lap_times GROUP BY ALL
+), bounds AS (
   SELECT quantile_cont(milliseconds / 1000.0, 0.01) AS lo, quantile_cont(milliseconds / 1000.0, 0.99) AS hi
-  FROM lap_times WHERE milliseconds IS NOT NULL
+  FROM laps WHERE milliseconds IS NOT NULL
 ), tagged AS (
   SELECT l.raceId, l.driverId, l.milliseconds,
          l.milliseconds IS NOT NULL AND l.milliseconds / 1000.0 >= b.lo AND l.milliseconds / 1000.0 <= b.hi AS inside
-  FROM lap_times l, bounds b
+  FROM laps l, bounds b
 ), per_entry AS (
   SELECT raceId, driverId, count(milliseconds) AS timed_laps, count(*) FILTER (WHERE inside) AS trimmed_laps,
          sum(milliseconds) FILTER (WHERE inside) AS s, min(milliseconds) FILTER (WHERE inside) AS mn,

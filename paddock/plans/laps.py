@@ -11,11 +11,12 @@ bounded, and still counts exactly against the bounds it returns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.functions.numeric import round_ratio
+from paddock.functions.numeric import round_percent, round_ratio
 from paddock.operators.distribution import bin_index, exact_percentiles
+from paddock.plans.dimensions import full_name
 
 TRIM_COLUMNS = ["total", "p_lo", "p_hi", "kept", "below", "above"]
 
@@ -136,9 +137,10 @@ def lap_time_consistency(lap_times: DataFrame, wh, lo: float = 0.01,
     mean (half away from zero, 3 places) and range in seconds, and the entry's finish and
     gain from the fact (NULL when the fact has no such entry).
 
-    Laps are aggregated per (race, driver) before any join, so a driver holding many
-    laps only adds rows to map-side partial counts.
+    A lap delivered several times counts once. Laps are aggregated per (race, driver)
+    before any join, so a driver holding many laps only adds rows to partial counts.
     """
+    lap_times = lap_times.groupBy("raceId", "driverId", "lap").agg(F.min("milliseconds").alias("milliseconds"))
     p_lo, p_hi = trim_bounds(lap_times, lo, hi)
     seconds = F.col("milliseconds") / F.lit(1000.0)
     inside = F.col("milliseconds").isNotNull() & (seconds >= p_lo) & (seconds <= p_hi)
@@ -161,3 +163,26 @@ def lap_time_consistency(lap_times: DataFrame, wh, lo: float = 0.01,
         ((F.col("_max_ms") - F.col("_min_ms")).cast("decimal(18,0)") / F.lit(1000))
         .cast("decimal(12,3)").alias("range_seconds"),
         "finish", "gain")
+
+
+def laps_led_by_season(lap_times: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Per (season, driver): laps in first place, races led, share of the season's led laps
+    and the most laps led in a row within one race. A lap delivered several times counts once.
+
+    Consecutive laps share the difference between their number and their rank among the
+    driver's led laps of the race, so the longest run is the largest such group.
+    """
+    led = lap_times.where(F.col("position") == 1).select("raceId", "driverId", "lap").distinct()
+    rank = F.row_number().over(Window.partitionBy("raceId", "driverId").orderBy("lap"))
+    per_race = (led.withColumn("run", F.col("lap") - rank)
+                .groupBy("raceId", "driverId", "run").agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("raceId", "driverId").agg(F.sum("n").alias("laps"), F.max("n").alias("longest")))
+    seasons = races.groupBy("raceId").agg(F.min("year").cast("smallint").alias("season"))
+    names = drivers.groupBy("driverId").agg(F.min(full_name(F.col("forename"), F.col("surname"))).alias("driver"))
+    rows = (per_race.join(seasons, "raceId").groupBy("season", "driverId")
+            .agg(F.sum("laps").alias("laps_led"), F.count(F.lit(1)).alias("races_led"),
+                 F.max("longest").alias("longest_run")))
+    total = F.sum("laps_led").over(Window.partitionBy("season"))
+    return (rows.withColumn("pct_led", round_percent(F.col("laps_led"), total)).join(names, "driverId", "left")
+            .select("season", F.col("driverId").alias("driver_id"), "driver", "laps_led", "races_led",
+                    "pct_led", "longest_run"))

@@ -193,8 +193,10 @@ def win_rate_by_grid(results: DataFrame, max_grid: int = 10) -> DataFrame:
 def pit_stop_duration_profile(pit_stops: DataFrame, races: DataFrame,
                               long_stop_seconds: float = 60.0) -> DataFrame:
     """Per season: recorded stops, exact median and 90th percentile of stop seconds, and
-    the % of stops longer than ``long_stop_seconds`` (stops in halted races)."""
-    seconds = (pit_stops.select("raceId", (F.col("milliseconds") / F.lit(1000.0)).alias("s"))
+    the % of stops longer than ``long_stop_seconds`` (stops in halted races). A stop
+    delivered several times counts once."""
+    stops = pit_stops.groupBy("raceId", "driverId", "stop").agg(F.min("milliseconds").alias("milliseconds"))
+    seconds = (stops.select("raceId", (F.col("milliseconds") / F.lit(1000.0)).alias("s"))
                .where(F.col("s").isNotNull())
                .join(races.select("raceId", "year").where(F.col("year").isNotNull()), "raceId"))
     q = exact_percentiles(seconds, "s", [0.5, 0.9], group_by=["year"])

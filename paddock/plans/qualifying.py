@@ -44,5 +44,4 @@ def qualifying_pace(qualifying: DataFrame) -> DataFrame:
     return (best.join(pole, "raceId")
             .select("raceId", "driverId", "position", "best_seconds", "pole_seconds",
                     (F.col("best_seconds") - F.col("pole_seconds")).cast("decimal(10,3)")
-                    .alias("gap_seconds"))
-            .orderBy("raceId", "gap_seconds", "driverId"))
+                    .alias("gap_seconds")))

@@ -53,6 +53,11 @@ RAW_SCHEMAS: dict[str, list[tuple[str, str]]] = {
     ],
 }
 
+# Sprint entries, a source beside the warehouse's own.
+SPRINT_RESULTS = [
+    ("resultId", "bigint"), ("raceId", "bigint"), ("driverId", "bigint"), ("points", "double"),
+]
+
 # The ten sources the load and the profiling read, in load order.
 SOURCE_NAMES: list[str] = list(RAW_SCHEMAS)
 

@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.schemas import stored_schema
+from paddock.schemas import WAREHOUSE_TABLES, stored_schema
 from paddock.sources import files
 
 log = logging.getLogger(__name__)
@@ -124,11 +124,32 @@ def register_catalog(spark: SparkSession, namespace: str, tables: dict[str, str]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     for table, path in tables.items():
         spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{table}`")
-        spark.catalog.createTable(f"{namespace}.{table}", path=path, source="parquet")
-        if "=" in " ".join(n for n, d in files.list_children(spark, path) if d):
+        parts = sorted({n.split("=")[0] for n, is_dir in files.list_children(spark, path) if is_dir and "=" in n})
+        declared = stored_schema(table)
+        columns = f"({declared})" if declared else ""
+        partitioned = f"PARTITIONED BY ({', '.join(parts)})" if declared and parts else ""
+        spark.sql(f"CREATE TABLE `{namespace}`.`{table}` {columns} USING parquet {partitioned} LOCATION '{path}'")
+        if parts:
             spark.sql(f"ALTER TABLE `{namespace}`.`{table}` RECOVER PARTITIONS")
 
 
+def catalog_columns(spark: SparkSession, namespace: str) -> DataFrame:
+    """Columns and stored types of the warehouse tables in ``namespace``, in declared order.
+
+    What a load keeps for itself (delivery ids, load times) is not listed. A missing or
+    empty namespace gives no rows and a warning.
+    """
+    rows = []
+    for table, declared in WAREHOUSE_TABLES.items():
+        if spark.catalog.tableExists(f"`{namespace}`.`{table}`"):
+            kinds = {f.name: f.dataType.simpleString() for f in spark.table(f"`{namespace}`.`{table}`").schema}
+            listed = [name for name, _ in declared if name in kinds]
+            rows += [(table, i, name, kinds[name]) for i, name in enumerate(listed, 1)]
+    if not rows:
+        log.warning("namespace %s is missing or holds no warehouse tables", namespace)
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
+
+
 def current_timestamp_literal() -> F.Column:
     """The load time as a literal, so every row of one load carries the same value."""
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
