@@ -11,24 +11,33 @@ from paddock.llm.tables import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of ``links`` (a, b) with the smallest node that it is connected to.
 
-    Returns (node, component). Each round passes the smallest neighbouring label
-    on to a node and to the node that labels it, then follows labels one step, so
-    that long chains shrink by a factor each round. Minima are combined before
-    each shuffle, which keeps a node with very many links from filling one task.
+    Returns (node, component). Every node points to its smallest neighbour; following
+    the pointers to their ends gives trees, and what is left are the links between
+    trees, which are labelled in the same way. A star is done after one step. Minima
+    are combined before each shuffle, so a node with very many links fills no task.
     """
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(
+    trees = stored(both.groupBy(F.col("a").alias("node")).agg(
         F.least(F.first("a"), F.min("b")).alias("component")), "components")
     while True:
-        near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near"))
-        step = labels.join(near, F.col("node") == F.col("a")).select("node", "component", "near")
-        offers = step.select("node", F.least("component", "near").alias("offer")).union(
-            step.where("near < component").select(F.col("component").alias("node"), F.col("near").alias("offer")))
-        hooked = offers.groupBy("node").agg(F.min("offer").alias("component"))
-        above = hooked.select(F.col("node").alias("component"), F.col("component").alias("top"))
-        jumped = hooked.join(above, "component").select("node", F.col("top").alias("component"))
-        before = labels.withColumnRenamed("component", "before")
-        moved = stored(jumped.join(before, "node"), "components")
-        labels = moved.select("node", "component")
-        if moved.where("component <> before").isEmpty():
-            return labels
+        above = trees.select(F.col("node").alias("component"), F.col("component").alias("top"))
+        higher = trees.join(above, "component")
+        if higher.where("top <> component").isEmpty():
+            return merged_components(trees, links)
+        trees = stored(higher.select("node", F.col("top").alias("component")), "components")
+
+
+def merged_components(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (node, component) after the components that ``links`` (a, b) connect have become one.
+
+    Every node of ``links`` must have a label.
+    """
+    one = labels.select(F.col("node").alias("a"), F.col("component").alias("one"))
+    other = labels.select(F.col("node").alias("b"), F.col("component").alias("other"))
+    between = stored(links.join(one, "a").join(other, "b").where("one <> other").select(
+        F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct(), "components")
+    if between.isEmpty():
+        return labels
+    joined = connected_components(between).select(F.col("node").alias("component"), F.col("component").alias("top"))
+    return stored(labels.join(joined, "component", "left").select(
+        "node", F.coalesce("top", "component").alias("component")), "components")

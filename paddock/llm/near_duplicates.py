@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.llm.arrays import Shingles, counted, mix, shingles, slices, texts_of
-from paddock.llm.components import connected_components
+from paddock.llm.components import merged_components
 from paddock.llm.tables import read_table, stored
 
 WIDTH = 5
@@ -124,8 +124,8 @@ def _similar_size(one: str, other: str) -> F.Column:
 
 def _still_open(crowded: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of bands whose texts lie in several classes, and those of them outside the band's largest class."""
-    placed = crowded.join(labels, "node", "left").select(
-        "key", "node", "weight", F.coalesce("component", "node").alias("class"))
+    placed = crowded.join(labels, "node").select(
+        "key", "node", "weight", F.col("component").alias("class"))
     sizes = placed.groupBy("key", "class").agg(F.count("*").alias("n"))
     split = sizes.groupBy("key").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("rows"),
                                      F.count("*").alias("classes")).where("classes > 1")
@@ -136,7 +136,7 @@ def _still_open(crowded: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataF
 
 
 def _joined_classes(crowded: DataFrame, texts: DataFrame) -> DataFrame:
-    """(node, component) for all candidate texts that have a link.
+    """(node, component) for all candidate texts.
 
     First, each text is compared with the smallest text of its bands. While the
     comparisons left would outnumber the candidates several times, one more text
@@ -144,8 +144,9 @@ def _joined_classes(crowded: DataFrame, texts: DataFrame) -> DataFrame:
     """
     centres = crowded.groupBy("key").agg(F.min(F.struct("node", "weight")).alias("c"))
     pairs = crowded.join(centres, "key").where("node <> c.node").where(_similar_size("weight", "c.weight"))
-    links = stored(_linked(pairs.select(F.col("c.node").alias("a"), F.col("node").alias("b")).distinct(), texts), "links")
-    bound, found, last, labels = 4 * crowded.count(), links, False, connected_components(links)
+    found = stored(_linked(pairs.select(F.col("c.node").alias("a"), F.col("node").alias("b")).distinct(), texts), "links")
+    alone = texts.select("node", F.col("node").alias("component"))
+    bound, last, labels = 4 * crowded.count(), False, merged_components(alone, found)
     while not last:
         rows, outside = _still_open(crowded, labels)
         last = (outside.agg(F.sum("rows")).first()[0] or 0) <= bound or found.isEmpty()
@@ -154,9 +155,7 @@ def _joined_classes(crowded: DataFrame, texts: DataFrame) -> DataFrame:
         apart = (F.col("class_a") != F.col("class")) & (F.col("main") | (F.col("node_a") < F.col("node")) | F.lit(not last))
         pairs = outside.drop("rows").join(rows, "key").where(apart).where(_similar_size("weight", "weight_a"))
         found = stored(_linked(pairs.select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct(), texts), "links")
-        if not found.isEmpty():
-            links = links.union(found)
-            labels = connected_components(links)
+        labels = merged_components(labels, found)
     return labels
 
 
