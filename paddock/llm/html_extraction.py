@@ -37,9 +37,17 @@ CONTAINERS = frozenset("body div section article main nav header footer aside fo
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong"
                    " sub sup time tt u var wbr".split())
 OUTSIDE = frozenset("nav footer aside form dialog".split())
+#: Containers that hold the text of a page, whatever their labels say.
+MAIN = frozenset("body main article".split())
+SIDE = (r"(?:ads?|advert(?:s|isements?|ising)?|banners?|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|menus?|modal"
+        r"|nav|navbar|navigation|newsletter|notices?|popup|promos?|promotions?|related|replies|search|share|sharing|sidebar|social"
+        r"|sponsor(?:s|ed)?|subscribe|widgets?)")
+#: Names of side blocks: one of the words above, alone or with words that say where it belongs or what kind of box it is.
+#: Other compounds, such as has-sidebar or comments-open, describe a page that has such a block.
 SIDE_MATTER = re.compile(
-    r"(?:^|[-_ ])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|menu|modal|nav\w*"
-    r"|newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[-_ ])", re.I)
+    rf"(?:(?:site|page|post|entry|article|main|primary|secondary|global|top|bottom|header|mobile)[-_]+)*{SIDE}(?:[-_]+(?:{SIDE}|area"
+    r"|bar|block|body|box|buttons?|container|(?<!sidebar.)content|form|icons?|inner|items?|links?|list|panel|posts?|articles|primary"
+    r"|secondary|section|signup|slot|text|title|unit|wrap|wrapper|x))*[-_]*", re.I)
 
 
 @lru_cache(maxsize=50_000)
@@ -55,7 +63,9 @@ def is_side_matter(path: str) -> bool:
     inside = False
     for step in path.split("/"):
         tag, _, labels = step.partition(".")
-        if tag in OUTSIDE or (tag == "header" and not inside) or SIDE_MATTER.search(labels):
+        if tag in OUTSIDE or (tag == "header" and not inside):
+            return True
+        if tag not in MAIN and any(map(SIDE_MATTER.fullmatch, labels.split())):
             return True
         inside |= tag in ("article", "main")
     return False

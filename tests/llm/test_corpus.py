@@ -153,6 +153,13 @@ def test_article_is_taken_from_the_template(spark):
     assert found == {**{i: f"Ti&tle {i} Some bold text {i} more" for i in range(4)}, 5: "", 6: "x"}
 
 
+def test_labels_that_mention_side_blocks_keep_the_text():
+    page = ('<body class="single-post no-sidebar"><div class="content has-sidebar"><article class="post comments-open"><p>Story</article>'
+            '<div class="elementor-widget-text-editor">More</div></div><div id="primary-sidebar">Side</div><div class="ad-slot-1">Buy</div>'
+            '<div class="box cookie-notice">Cookies</div><ol class="comment-list"><li><article class="comment">Nice</article></ol>')
+    assert html_extraction.main_text(page, "") == "Story More"
+
+
 def test_language_follows_text_and_surroundings(spark):
     samples = spark.createDataFrame([("en", "the cat and the dog with that " * 20), ("de", "der hund und die katze nicht " * 20)], "lang string, text string")
     pages = [(1, "http://x.example/1", "<html lang=de><p>der hund und die katze nicht der hund"), (2, "http://x.example/2", None),
