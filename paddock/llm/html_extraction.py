@@ -4,8 +4,9 @@ The containers of a page (``article``, ``div.post``, ...) are its tokens, named
 their path. Containers that occur equally often on the same pages of a host share an
 occurrence vector and form one equivalence class. Classes that span most pages of the
 host make up its template, nested by path; what stands inside them are the slots that
-pages fill with their own text. The slot that holds the article is chosen once for a
-host, and its text is then taken from every page.
+pages fill with their own text. If the template has an article or main element, that is
+the slot whose text is taken from every page. Otherwise it is the whole page, without
+the texts that the template repeats from page to page.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
+from hashlib import blake2b
+from types import MappingProxyType
 from zlib import crc32
 
 import pyarrow as pa
@@ -24,10 +27,8 @@ from pyspark.sql import functions as F
 from paddock.llm.arrays import slices
 from paddock.llm.tables import read_table
 
-#: Share of a host's pages on which the containers of its template stand.
+#: Share of a host's pages on which the containers of its template, and the texts that it repeats, stand.
 TEMPLATE_SHARE = 0.5
-#: Without an article element, the slot is the innermost container with this share of the text.
-MAIN_SHARE = 0.6
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|iframe|svg|select|button)\b.*?(?:</\1\s*>|\Z)"
@@ -100,60 +101,87 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
 
 
 def article_slot(template: dict[str, int]) -> str:
-    """The path of the template's main slot; ``template`` has the characters directly in each container."""
+    """The path of the template's article or main element, the outermost if they are nested; "" if it has none.
+
+    ``template`` has the characters directly in each container. Of several such elements the one with most text counts.
+    """
     paths = [p for p in template if not is_side_matter(p)]
     named = [p for p in paths if re.search(r"(?:^|/)(?:article|main)(?:\.[^/]*)?$", p)]
     inside = lambda top: sum(template[p] for p in paths if p == top or p.startswith(top + "/"))
-    sizes = {p: inside(p) for p in named or paths}
-    most = max(sizes.values(), default=0)
-    large = [p for p, size in sizes.items() if size >= MAIN_SHARE * most]
-    return max(large, key=lambda p: (p.count("/"), p), default="")
+    return max(named, key=lambda p: (inside(p), -p.count("/"), p), default="")
+
 
+def text_key(texts: list[str]) -> int:
+    """A 64-bit hash of the texts directly in a container; 0 if there are none."""
+    joined = " ".join(t for t in texts if t)
+    return int.from_bytes(blake2b(joined.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True) if joined else 0
 
-def main_text(page: str, slot: str) -> str:
-    """The text in the slot; of a page without that slot, all text that is no side matter."""
+
+def main_text(page: str, slot: str, repeated: Mapping[str, int] = MappingProxyType({})) -> str:
+    """The text in the slot; of a page without that slot, all text that is no side matter.
+
+    Without a slot, a container's text is left out if ``repeated`` has its ``text_key``. A page that
+    would lose half of its text or more is a copy of others rather than filled in, and stays whole.
+    """
     found = [(path, text) for path, text in blocks(page) if not is_side_matter(path)]
     if slot and any(path == slot for path, _ in found):
         found = [(path, text) for path, text in found if path == slot or path.startswith(slot + "/")]
+    elif repeated and not slot:
+        direct = defaultdict(list)
+        for path, text in found:
+            if path in repeated:
+                direct[path].append(text)
+        same = {path for path, texts in direct.items() if text_key(texts) == repeated[path]}
+        own = [(path, text) for path, text in found if path not in same]
+        if 2 * sum(len(text) for _, text in own) > sum(len(text) for _, text in found):
+            found = own
     return " ".join(text for _, text in found if text)
 
 
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host and container: pages, characters, and a hash of how often each page holds it."""
+    """Per host, container and text in it: pages, characters, and a hash of how often each page holds the container."""
     for batch in batches:
-        found: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0])
+        found: dict[tuple[str, str, int], list[int]] = defaultdict(lambda: [0, 0, 0])
         for host, key, page in zip(*(batch.column(c).to_pylist() for c in ("host", "key", "html"))):
-            counts, sizes = Counter([""]), Counter()
+            counts, texts = Counter([""]), defaultdict(list)
             for path, text in blocks(page):
                 counts[path] += not text
-                sizes[path] += len(text)
+                texts[path].append(text)
             for path, count in counts.items():
-                entry = found[host, path]
+                entry = found[host, path, text_key(texts[path])]
                 entry[0] += 1
-                entry[1] += sizes[path]
+                entry[1] += sum(map(len, texts[path]))
                 entry[2] ^= crc32(f"{key} {count}".encode()) << 31 | crc32(f"{count} {key}".encode()) >> 1
         keys, values = list(found), list(found.values())
         yield pa.RecordBatch.from_arrays(
-            [pa.array([k[i] for k in keys], pa.string()) for i in (0, 1)] + [pa.array([v[i] for v in values], pa.int64()) for i in (0, 1, 2)],
-            names=["host", "path", "pages", "chars", "vector"])
+            [pa.array([k[i] for k in keys], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.int64()))]
+            + [pa.array([v[i] for v in values], pa.int64()) for i in (0, 1, 2)],
+            names=["host", "path", "text", "pages", "chars", "vector"])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): the containers of each host's valid equivalence classes, with the characters they hold."""
-    tokens = pages.mapInArrow(_vectors, "host string, path string, pages long, chars long, vector long").groupBy("host", "path").agg(
-        F.sum("pages").alias("pages"), F.sum("chars").alias("chars"), F.bit_xor("vector").alias("vector"))
-    classes = tokens.groupBy("host", "vector", "pages").agg(F.collect_list(F.struct("path", "chars")).alias("members"))
+    """(host, template): the containers of each host's valid equivalence classes, with the characters they hold
+    and, if the same text stands in a container on most pages, its ``text_key`` as ``repeated``."""
+    totals = [F.sum("pages").alias("pages"), F.sum("chars").alias("chars"), F.bit_xor("vector").alias("vector")]
+    texts = pages.mapInArrow(_vectors, "host string, path string, text long, pages long, chars long, vector long").groupBy(
+        "host", "path", "text").agg(*totals)
+    tokens = texts.groupBy("host", "path").agg(*totals, F.max(F.when(F.col("text") != 0, F.struct("pages", "text"))).alias("common"))
+    classes = tokens.groupBy("host", "vector", "pages").agg(F.collect_list(F.struct("path", "chars", "common")).alias("members"))
     # The empty path stands on every page of a host.
     total = tokens.where("path = ''").select("host", F.col("pages").alias("all_pages"))
     valid = classes.join(total, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))
-    return valid.groupBy("host").agg(F.array_sort(F.flatten(F.collect_list("members"))).alias("template"))
+    often = lambda m: (m["common"]["pages"] > 1) & (m["common"]["pages"] >= TEMPLATE_SHARE * F.col("all_pages"))
+    members = F.transform("members", lambda m: F.struct(
+        m["path"].alias("path"), m["chars"].alias("chars"), F.when(often(m), m["common"]["text"]).alias("repeated")))
+    return valid.select("host", members.alias("members")).groupBy("host").agg(
+        F.array_sort(F.flatten(F.collect_list("members"))).alias("template"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per row of ``pages``: page_id, url and ``text``, the page's article.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments
-    are left out. White space inside a block becomes one space, and blocks are joined
+    are left out, and on hosts without article elements what most pages repeat. White space inside a block becomes one space, and blocks are joined
     by one space. A null or empty page has an empty text; pages without a host in
     their url share one template. Other columns are ignored.
     """
@@ -162,14 +190,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     templates = host_templates(rows.select("host", F.xxhash64("page_id", "url").alias("key"), "html"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots: dict[str, str] = {}
+        slots: dict[str, tuple[str, dict[str, int]]] = {}
         for batch in batches:
             for part in slices(batch, "html"):
                 texts = []
                 for name, template, page in zip(*(part.column(c).to_pylist() for c in ("host", "template", "html"))):
                     if name not in slots:
-                        slots[name] = article_slot({t["path"]: t["chars"] for t in template if t["path"]})
-                    texts.append(main_text(page, slots[name]))
+                        slots[name] = (article_slot({t["path"]: t["chars"] for t in template if t["path"]}),
+                                       {t["path"]: t["repeated"] for t in template if t["repeated"] is not None})
+                    texts.append(main_text(page, *slots[name]))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("page_id"), part.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 

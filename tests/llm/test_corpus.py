@@ -153,6 +153,18 @@ def test_article_is_taken_from_the_template(spark):
     assert found == {**{i: f"Ti&tle {i} Some bold text {i} more" for i in range(4)}, 5: "", 6: "x"}
 
 
+def test_hosts_without_article_elements_keep_all_own_text(spark):
+    page = ('<body><div class="top">Home About</div><div class="page"><div class="intro">{0}</div><div class="story"><p>{1}</p>'
+            '<table><tr><td>{2}</table><p>{3}</div></div><div class="end">All rights reserved')
+    parts = [[words(n, 10 * i + n) for n in (30, 20, 70, 5)] for i in range(4)]
+    copy = "<body><div class=page>" + words(50, 1) + "</div><div class=x>Shown {0}"
+    rows = [(i, f"http://a.example/{i}", page.format(*p)) for i, p in enumerate(parts)]
+    rows += [(4 + i, f"http://copies.example/{i}", copy.format(i)) for i in range(3)]
+    found = {r.page_id: r.text for r in html_extraction.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {**{i: " ".join(p) for i, p in enumerate(parts)}, **{4 + i: f"{words(50, 1)} Shown {i}" for i in range(3)}}
+
+
 def test_labels_that_mention_side_blocks_keep_the_text():
     page = ('<body class="single-post no-sidebar"><div class="content has-sidebar"><article class="post comments-open"><p>Story</article>'
             '<div class="elementor-widget-text-editor">More</div></div><div id="primary-sidebar">Side</div><div class="ad-slot-1">Buy</div>'
