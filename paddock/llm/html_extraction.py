@@ -31,7 +31,8 @@ from paddock.llm.tables import read_table
 TEMPLATE_SHARE = 0.5
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|iframe|svg|select|button)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:\"[^\"]*\"|'[^']*'|[^>\"'])*/>"
+    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select|button)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
 LABEL = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 CONTAINERS = frozenset("body div section article main nav header footer aside form ul ol dl table figure details dialog".split())
@@ -181,9 +182,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per row of ``pages``: page_id, url and ``text``, the page's article.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments
-    are left out, and on hosts without article elements what most pages repeat. White space inside a block becomes one space, and blocks are joined
-    by one space. A null or empty page has an empty text; pages without a host in
-    their url share one template. Other columns are ignored.
+    are left out, and on hosts without article elements what most pages repeat. White
+    space inside a block becomes one space, and blocks are joined by one space. A null
+    or empty page has an empty text; pages without a host in their url share one
+    template. Other columns are ignored.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://([^/?#]*)", 1))
     rows = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))

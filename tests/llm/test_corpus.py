@@ -165,6 +165,11 @@ def test_hosts_without_article_elements_keep_all_own_text(spark):
     assert found == {**{i: " ".join(p) for i, p in enumerate(parts)}, **{4 + i: f"{words(50, 1)} Shown {i}" for i in range(3)}}
 
 
+def test_self_closed_icons_keep_the_text_after_them():
+    page = '<article><svg class=i/><p>One</p><svg viewBox="0 > 1" /><p>two</p><svg><path d="M0"/><text>Icon</text></svg><p>three</article>'
+    assert html_extraction.main_text(page, "") == "One two three"
+
+
 def test_labels_that_mention_side_blocks_keep_the_text():
     page = ('<body class="single-post no-sidebar"><div class="content has-sidebar"><article class="post comments-open"><p>Story</article>'
             '<div class="elementor-widget-text-editor">More</div></div><div id="primary-sidebar">Side</div><div class="ad-slot-1">Buy</div>'
