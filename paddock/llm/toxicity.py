@@ -2,12 +2,14 @@
 
 Each n-gram that a text holds counts by the log-ratio of its frequency in toxic and
 in other texts (naive Bayes), and a logistic regression learns how far to trust
-each of these. Counts and regression use a bounded sample of the labelled texts;
-every document is scored over its whole text.
+each of these. Counts and regression use a bounded sample of the labelled texts, and
+the bias is then moved to the class ratio of all of them; every document is scored
+over its whole text.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,18 +47,32 @@ def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return keys >> FEATURE_BITS, keys & ((1 << FEATURE_BITS) - 1)
 
 
-def fit(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights of all features and the bias. Without texts of both classes every score is the toxic share."""
+def packed(column: np.ndarray) -> bytes:
+    """The features of one text, in order, as compressed gaps."""
+    return zlib.compress(np.diff(column, prepend=0).astype(np.int32).tobytes(), 1)
+
+
+def unpacked(text: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(text), np.int32))
+
+
+def fit(texts: list[bytes], labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights of all features and the bias, from the ``packed`` features of each text.
+
+    Without texts of both classes every score is the toxic share.
+    """
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     width = 1 << FEATURE_BITS
     if labels.min(initial=1) >= labels.max(initial=0):
         return np.zeros(width), float(np.log(share / (1 - share)))
-    toxic = np.bincount(columns, labels[rows], width) + 1
-    other = np.bincount(columns, 1 - labels[rows], width) + 1
+    other, toxic = counts = np.ones((2, width))
+    for text, label in zip(texts, labels.astype(int)):
+        counts[label, unpacked(text)] += 1
     ratio = np.log(toxic / (labels.sum() + 2)) - np.log(other / ((1 - labels).sum() + 2))
     ratio[np.abs(ratio) < CERTAINTY * np.sqrt(1 / toxic + 1 / other)] = 0
-    used = ratio[columns] != 0
-    rows, columns = rows[used], columns[used]
+    # Most features say nothing; only the others are laid out for the regression.
+    used = [column[ratio[column] != 0] for column in map(unpacked, texts)]
+    rows, columns = np.repeat(np.arange(len(used)), [len(column) for column in used]), np.concatenate(used)
     scaled = ratio[columns]
     # Gradient descent with momentum; the step follows from the mean squared length of the rows.
     rate = 2 / (1 + np.bincount(rows, scaled**2, len(labels)).mean())
@@ -77,7 +93,11 @@ def held_out(doc_id: Column) -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
-    """Fit on up to SAMPLE labelled texts of each class, chosen by the hash of their id."""
+    """Fit on up to SAMPLE labelled texts of each class, chosen by the hash of their id.
+
+    Sampling the classes at different rates shifts the log-odds of every text by the
+    log-ratio of the rates; the bias takes that back.
+    """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where(~held_out(F.col("doc_id")))
     order = F.xxhash64("doc_id")
@@ -91,16 +111,18 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
                 cuts = np.searchsorted(row, np.arange(1, part.num_rows))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("toxic"),
-                     pa.array([x.astype(np.int32).tobytes() for x in np.split(column, cuts)], pa.binary())],
+                     pa.array([packed(x) for x in np.split(column, cuts)], pa.binary())],
                     names=["doc_id", "toxic", "features"])
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     sample = texts.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(
         collect, texts.select("doc_id").schema.add("toxic", "integer").add("features", "binary"))
     found = sorted(sample.collect())  # at most 2 * SAMPLE texts, unless ids repeat
-    columns = [np.frombuffer(r["features"], np.int32) for r in found]
-    rows = np.repeat(np.arange(len(found)), [len(c) for c in columns])
-    return fit(rows, np.concatenate([np.zeros(0, np.int32), *columns]), np.array([r["toxic"] for r in found], float))
+    weights, bias = fit([r["features"] for r in found], np.array([r["toxic"] for r in found], float))
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    if len(sizes) == 2:
+        bias += float(np.log(max(1, sizes[1] / SAMPLE)) - np.log(max(1, sizes[0] / SAMPLE)))
+    return weights, bias
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -195,3 +196,13 @@ def test_toxicity_is_learnt_and_held_out(spark):
     assert len(found) == 401
     assert all(r.predicted == (r.doc_id % 3 == 0) for r in found if r.held_out)
     assert all(0 < r.score < 1 for r in toxicity.toxicity_scores(docs, labels.where("false")).collect())
+
+
+def test_toxicity_keeps_the_class_ratio_of_all_labels(spark, monkeypatch):
+    # Random words say nothing about the class, so every score is the toxic share.
+    monkeypatch.setattr(toxicity, "SAMPLE", 20)
+    docs = spark.createDataFrame([(i, words(5, i)) for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(400)], "doc_id long, toxic int")
+    known = [i for i in range(400) if crc32(str(i).encode()) % 4 != 2]
+    share = sum(i % 8 == 0 for i in known) / len(known)
+    assert all(r.score == pytest.approx(share) for r in toxicity.toxicity_scores(docs, labels).collect())
