@@ -43,16 +43,12 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self._forget()
 
-    def _forget(self) -> None:
+    def _forget(self, size: int = REMEMBERED_WORDS) -> None:
         self.known: dict[str, int] = {"": 0}
         self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
-        self.starts, self.sizes = np.zeros(REMEMBERED_WORDS, np.int64), np.zeros(REMEMBERED_WORDS, np.int64)
+        self.starts, self.sizes = np.zeros(size, np.int64), np.zeros(size, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > REMEMBERED_WORDS:
-            size = max(REMEMBERED_WORDS, len(words) + 1)
-            self._forget()
-            self.starts, self.sizes = np.zeros(size, np.int64), np.zeros(size, np.int64)
         found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
@@ -70,11 +66,12 @@ class WordTokenizer:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         words = [w for part in split for w in part]
         new = set(words).difference(self.known)
+        if new and len(self.known) + len(new) > REMEMBERED_WORDS:
+            # These texts need all their words at once, however many they are.
+            new = set(words) - {""}
+            self._forget(max(REMEMBERED_WORDS, len(new) + 1))
         if new:
-            before = len(self.known)
             self._learn(sorted(new))
-            if len(self.known) < before + len(new):
-                self._learn(sorted(set(words).difference(self.known)))
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         sizes = self.sizes[at]
         ends = np.cumsum(sizes)

@@ -90,6 +90,17 @@ def test_packing_equals_best_fit_decreasing(docs, empty):
     assert packing.pack_pieces(packing.token_pieces(empty, tokenizer)).count() == 0
 
 
+def test_texts_with_more_words_than_are_remembered(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    samples = [["one two"], ["one " + words(40, 8), "two"], ["one  two three"], [words(30, 9)]]
+    expected = [packing.WordTokenizer(path).encode(s) for s in samples]
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 10)
+    tokenizer = packing.WordTokenizer(path)
+    for sample, (ids, counts) in zip(samples, expected):
+        found = tokenizer.encode(sample)
+        assert found[0].tolist() == ids.tolist() and found[1].tolist() == counts.tolist()
+
+
 def test_repeated_passages_match_brute_force(docs, empty, texts):
     first, expected = {}, {}
     for doc_id, text in enumerate(texts):
