@@ -314,14 +314,44 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def _whole_characters(part: pa.RecordBatch) -> pa.Array:
+    """The ``kept`` texts without the bytes of characters that a span cuts through."""
+    data, bounds = texts_of(part.column("kept"))
+    size = np.array([len(s) for s in part.column("starts").to_pylist()])
+    starts, stops = (np.array(part.column(c).flatten(), np.int64) for c in ("starts", "stops"))
+    # Where each span was, in the bytes that are left.
+    gone = np.concatenate([[0], np.cumsum(stops - starts)])
+    first = np.cumsum(size) - size
+    cuts = np.repeat(bounds[:-1] + gone[first], size) + starts - gone[:-1]
+    begins = (data & 0xC0) != 0x80
+    edges = np.concatenate([bounds, cuts])
+    begins[edges[edges < len(data)]] = True
+    at = np.flatnonzero(begins)
+    sizes = np.diff(np.append(at, len(data)))
+    lead = data[at]
+    due = np.select([lead < 0x80, lead < 0xC0, lead < 0xE0, lead < 0xF0], [1, 0, 2, 3], 4)
+    whole = np.repeat(sizes == due, sizes)
+    ends = np.concatenate([[0], np.cumsum(whole)])[bounds]
+    left = data[whole].tobytes()
+    return pa.array([left[a:b].decode("utf-8", "ignore") for a, b in zip(ends[:-1], ends[1:])], pa.string())
+
+
 def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` without the bytes that ``repeated_passages`` finds, other columns as they came.
 
     Where a cut goes through a character, its remaining bytes go too. No row is dropped, even if no text is left.
     """
     found = repeated_passages(docs, id_column, text_column).where(F.size("spans") > 0)
-    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = found.select(F.col(id_column).alias("id"), "text_hash", rest.alias("rest")).dropDuplicates(["id", "text_hash"])
+
+    def trimmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "kept"):
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("text_hash"), _whole_characters(part)],
+                                                 names=["id", "text_hash", "rest"])
+
+    spans = found.select(F.col(id_column).alias("id"), "text_hash", F.col("spans.start").alias("starts"),
+                         F.col("spans.stop").alias("stops"), "kept")
+    cut = spans.mapInArrow(trimmed, spans.select("id", "text_hash").schema.add("rest", "string")).dropDuplicates(["id", "text_hash"])
     rows = docs.select(F.struct("*").alias("doc"), F.md5(F.coalesce(F.col(text_column), F.lit(""))).alias("hash"))
     same = F.col(f"doc.`{id_column}`").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text_hash"))
     text = F.coalesce("rest", F.col(f"doc.`{text_column}`"))

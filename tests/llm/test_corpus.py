@@ -117,6 +117,14 @@ def test_repeated_passages_match_brute_force(docs, empty, texts):
     assert repeated_passages.repeated_passages(empty).count() == 0
 
 
+def test_only_characters_cut_in_half_go_with_a_passage(spark):
+    # Made-up texts: the passage ends inside a character, and the second text holds a replacement character of its own.
+    shared = words(20, 11)
+    rows = [(1, shared + "é"), (2, "a\ufffdb " + shared + "èü\ufffd"), (3, "other")]
+    found = repeated_passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: rows[0][1], 2: "a\ufffdb ü\ufffd", 3: "other"}
+
+
 def test_line_rules_count_and_clean(docs, empty):
     judged = {r.doc.doc_id: r for r in line_cleaning.judge_documents(docs).collect()}
     assert judged[10].n_repeat_words == 60 and judged[10].base_failed
