@@ -37,6 +37,20 @@ def round_ratio(num: Column, den: Column, digits: int, precision: int) -> Column
     return value.cast(f"decimal({precision},{digits})")
 
 
+def round_quotient(num: Column, den: Column, digits: int, precision: int) -> Column:
+    """Like ``round_ratio`` for decimals of any scale, whose whole multiples may exceed a long.
+
+    Only the rounded quotient times 10^digits has to fit one.
+    """
+    def whole(value: Column, factor: int) -> Column:
+        return F.round(value * F.lit(factor), 0).cast("decimal(38,0)")
+    # Both sides in millionths, as the finest scale that the warehouse's sums have.
+    k, n = whole(F.abs(num), 10 ** 6), whole(den, 10 ** 6)
+    q = F.call_function("div", k * F.lit(2 * 10 ** digits) + n, F.when(n > 0, n * F.lit(2)))
+    value = F.signum(num.cast("double")).cast("long") * q
+    return (value.cast("decimal(38,0)") / F.lit(10 ** digits).cast("decimal(38,0)")).cast(f"decimal({precision},{digits})")
+
+
 def round_percent(part: Column, whole: Column, digits: int = 1, precision: int = 4) -> Column:
     """100 * part / whole, exact, rounded half away from zero."""
     return round_ratio(part.cast("long") * 100, whole, digits, precision)

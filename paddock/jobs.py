@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import (
-    championship, circuits, fact, laps, load, overview, pits, profiling, quality, qualifying, sql,
+    championship, circuits, dominance, fact, impact, laps, load, overview, pits, profiling, quality, qualifying, sql,
     teams, winners,
 )
 from paddock.plans.load import loaded_warehouse
@@ -399,3 +399,17 @@ def catalog_columns(spark: SparkSession, source_dir: str, namespace: str = "padd
     """Load the warehouse into ``namespace`` and list its tables' columns."""
     load.warehouse_load(spark, source_dir, scratch_path(spark, "warehouse"), namespace, validate=False)
     return store.catalog_columns(spark, namespace)
+
+
+def era_dominance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dominance.era_dominance(_warehouse(spark, source_dir))
+
+
+def finish_factor_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return impact.finish_factor_impact(_warehouse(spark, source_dir),
+                                       raw.require_source(spark, source_dir, "pit_stops"))
+
+
+def pit_window_by_circuit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pits.pit_window_by_circuit(_warehouse(spark, source_dir),
+                                      raw.require_source(spark, source_dir, "pit_stops"))

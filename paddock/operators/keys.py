@@ -11,6 +11,8 @@ subquery.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,3 +64,18 @@ def dense_key(df: DataFrame, order_by: str, key_name: str, buckets: int | None =
             .withColumn(key_name, (F.element_at(offsets, F.col("_bucket") + 1)
                                    + F.col("_local")).cast("int"))
             .drop("_bucket", "_local"))
+
+
+def continued_key(stored: DataFrame) -> Callable[[DataFrame, str, str], DataFrame]:
+    """A numbering that keeps the keys of ``stored`` rows and continues after the highest.
+
+    Rows whose natural key is stored keep its surrogate key, whatever other ids arrive;
+    the others are numbered by ascending natural key from the highest stored key on.
+    """
+    def numbering(df: DataFrame, order_by: str, key_name: str) -> DataFrame:
+        known = stored.select(order_by, key_name)
+        highest = known.agg(F.max(key_name)).first()[0] or 0
+        new = dense_key(df.join(known, order_by, "left_anti"), order_by, key_name)
+        return df.join(known, order_by).unionByName(
+            new.withColumn(key_name, (F.col(key_name) + F.lit(highest)).cast("int")))
+    return numbering

@@ -2,11 +2,15 @@
 
 Each dimension has one row per source row and a dense surrogate key 1..N in
 ascending natural-id order (paddock.operators.keys.dense_key). Dimensions
-are overwritten on every load (slowly changing dimension type 1).
+are overwritten on every load (slowly changing dimension type 1). A merge
+into a stored warehouse passes another way of ``numbering`` the rows, which
+keeps the keys that are in use (paddock.operators.keys.continued_key).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +22,9 @@ from paddock.schemas import (
     DIM_CIRCUIT, DIM_DRIVER, DIM_RACE, DIM_STATUS, DIM_TEAM, column_names,
 )
 
+# Adds a surrogate key to rows: (rows, natural key column, surrogate key column) -> rows.
+Numbering = Callable[[DataFrame, str, str], DataFrame]
+
 # Leading or trailing white space of any kind, Unicode included.
 EDGE_SPACE = r"^[\p{IsWhite_Space}]+|[\p{IsWhite_Space}]+$"
 
@@ -33,7 +40,7 @@ def _finish(df: DataFrame, spec) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in spec])
 
 
-def build_dim_driver(drivers: DataFrame) -> DataFrame:
+def build_dim_driver(drivers: DataFrame, numbering: Numbering = dense_key) -> DataFrame:
     """One row per driver: key, reference, number, code, full name, birth date, nationality."""
     base = drivers.select(
         F.col("driverId").alias("driver_id"),
@@ -44,7 +51,7 @@ def build_dim_driver(drivers: DataFrame) -> DataFrame:
         F.col("dob").alias("birth_date"),
         F.col("nationality"),
     )
-    return _finish(dense_key(base, "driver_id", "driver_sk"), DIM_DRIVER)
+    return _finish(numbering(base, "driver_id", "driver_sk"), DIM_DRIVER)
 
 
 def team_median_year(constructor_results: DataFrame, races: DataFrame) -> DataFrame:
@@ -62,7 +69,7 @@ def team_median_year(constructor_results: DataFrame, races: DataFrame) -> DataFr
 
 
 def build_dim_team(constructors: DataFrame, constructor_results: DataFrame | None,
-                   races: DataFrame | None) -> DataFrame:
+                   races: DataFrame | None, numbering: Numbering = dense_key) -> DataFrame:
     """One row per constructor, with the era of the median year of its result rows.
 
     A team with no constructor-result rows gets a NULL era; one whose rows
@@ -87,10 +94,10 @@ def build_dim_team(constructors: DataFrame, constructor_results: DataFrame | Non
                     .withColumn("team_era",
                                 F.when(F.col("_has_rows").isNull(), F.lit(None).cast("string"))
                                 .otherwise(era_label(F.col("median_year")))))
-    return _finish(dense_key(with_era, "team_id", "team_sk"), DIM_TEAM)
+    return _finish(numbering(with_era, "team_id", "team_sk"), DIM_TEAM)
 
 
-def build_dim_circuit(circuits: DataFrame) -> DataFrame:
+def build_dim_circuit(circuits: DataFrame, numbering: Numbering = dense_key) -> DataFrame:
     """One row per circuit: names unchanged and coordinates as decimal(9,6)."""
     base = circuits.select(
         F.col("circuitId").alias("circuit_id"),
@@ -101,10 +108,10 @@ def build_dim_circuit(circuits: DataFrame) -> DataFrame:
         F.col("lat").try_cast("decimal(9,6)").alias("latitude"),
         F.col("lng").try_cast("decimal(9,6)").alias("longitude"),
     )
-    return _finish(dense_key(base, "circuit_id", "circuit_sk"), DIM_CIRCUIT)
+    return _finish(numbering(base, "circuit_id", "circuit_sk"), DIM_CIRCUIT)
 
 
-def build_dim_race(races: DataFrame) -> DataFrame:
+def build_dim_race(races: DataFrame, numbering: Numbering = dense_key) -> DataFrame:
     """One row per race: date, season, round, name and era. Keys follow race id, not date."""
     base = races.select(
         F.col("raceId").alias("race_id"),
@@ -115,17 +122,18 @@ def build_dim_race(races: DataFrame) -> DataFrame:
         F.col("year").cast("smallint").alias("season"),
         era_label(F.col("year")).alias("race_era"),
     )
-    return _finish(dense_key(base, "race_id", "race_sk"), DIM_RACE)
+    return _finish(numbering(base, "race_id", "race_sk"), DIM_RACE)
 
 
-def build_dim_status(status: DataFrame, rules: StatusRules = DEFAULT_RULES) -> DataFrame:
+def build_dim_status(status: DataFrame, rules: StatusRules = DEFAULT_RULES,
+                     numbering: Numbering = dense_key) -> DataFrame:
     """One row per finishing status with its category (first matching rule)."""
     base = status.select(
         F.col("statusId").alias("status_id"),
         F.col("status").alias("description"),
         status_category(F.col("status"), rules).alias("category"),
     )
-    return _finish(dense_key(base, "status_id", "status_sk"), DIM_STATUS)
+    return _finish(numbering(base, "status_id", "status_sk"), DIM_STATUS)
 
 
 DIMENSION_COLUMNS = {

@@ -12,12 +12,17 @@ seeing the previous complete load until the new manifest is committed.
 
 ``fact_upsert`` merges a batch of deliveries into the fact, the last
 delivery of each (driver, race) winning, and publishes a new fact snapshot.
+
+``merge_delivery`` merges a later delivery of any sources into all six stored
+tables: known dimension rows keep their surrogate keys, so the stored fact
+stays valid, and new ones continue after the highest.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -74,15 +79,19 @@ def warehouse_load(spark: SparkSession, source_dir: str, root: str,
                    namespace: str | None = None, rules: StatusRules = DEFAULT_RULES,
                    validate: bool = True) -> LoadResult:
     """Load the warehouse from ``source_dir`` into the store at ``root``."""
-    store = TableStore(spark, root)
     sources, _report = extract_sources(spark, source_dir, WAREHOUSE_SOURCES)
+    return load_sources(spark, sources, root, namespace, rules, validate)
+
+
+def load_sources(spark: SparkSession, sources: dict[str, DataFrame | None], root: str,
+                 namespace: str | None = None, rules: StatusRules = DEFAULT_RULES,
+                 validate: bool = True) -> LoadResult:
+    """Load the warehouse from typed source tables into the store at ``root``."""
+    store, sources = TableStore(spark, root), dict(sources)
     for name in WAREHOUSE_SOURCES:
         sources.setdefault(name, None)
     builders = dimension_builders(sources, rules)
-    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
-        futures = {name: pool.submit(lambda n=name, b=build: store.write(n, b()))
-                   for name, build in builders.items()}
-        written: dict[str, str] = {name: f.result() for name, f in futures.items()}
+    written = _write_dimensions(store, builders)
     stored_dims = {name: spark.read.parquet(written[name]) for name in DIMENSIONS}
     counts = FactCounts()
     _, build = warehouse_from(sources, stored_dims, current_timestamp_literal(), counts)
@@ -97,6 +106,14 @@ def warehouse_load(spark: SparkSession, source_dir: str, root: str,
     return LoadResult(store, written, wh, validation, passed)
 
 
+def _write_dimensions(store: TableStore,
+                      builders: dict[str, Callable[[], DataFrame]]) -> dict[str, str]:
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(lambda n=name, b=build: store.write(n, b()))
+                   for name, build in builders.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def reload_after_stop(spark: SparkSession, source_dir: str, root: str,
                       namespace: str | None = None,
                       rules: StatusRules = DEFAULT_RULES) -> LoadResult:
@@ -175,17 +192,18 @@ def merge_last_delivery(current: DataFrame, batch: DataFrame,
 
     Keys absent from the batch keep their rows. For keys in the batch, the
     row with the highest result_id among the current row and the batch wins,
-    so applying a batch twice changes nothing. An updated key keeps its
-    loaded_at; a new key gets ``loaded_at``.
+    and of one result's rows the batch's, so applying a batch twice changes
+    nothing. An updated key keeps its loaded_at; a new key gets ``loaded_at``.
     """
     keys = ["driver_sk", "race_sk"]
     loaded_at = loaded_at if loaded_at is not None else F.current_timestamp()
     touched = batch.select(*keys).distinct()
     untouched = current.join(touched, keys, "left_anti")
-    contenders = current.join(touched, keys, "left_semi").unionByName(
-        batch.withColumn("loaded_at", F.lit(None).cast("timestamp")))
+    contenders = current.join(touched, keys, "left_semi").withColumn("_new", F.lit(False)).unionByName(
+        batch.withColumn("loaded_at", F.lit(None).cast("timestamp")).withColumn("_new", F.lit(True)))
     first_loaded = contenders.groupBy(*keys).agg(F.min("loaded_at").alias("_first_loaded"))
-    winners = pick_per_key(contenders.drop("loaded_at"), keys, "result_id", last=True)
+    versions = contenders.withColumn("_version", F.struct("result_id", "_new")).drop("loaded_at", "_new")
+    winners = pick_per_key(versions, keys, "_version", last=True)
     merged = (winners.join(first_loaded, keys)
               .withColumn("loaded_at", F.coalesce(F.col("_first_loaded"), loaded_at))
               .drop("_first_loaded"))
@@ -211,3 +229,49 @@ def fact_upsert(spark: SparkSession, source_dir: str, root: str,
     new_manifest = dict(manifest, fact_result=path)
     store.publish(new_manifest)
     return store.read("fact_result", new_manifest)
+
+
+NATURAL_KEYS = {"dim_driver": "driver_id", "dim_team": "team_id", "dim_circuit": "circuit_id",
+                "dim_race": "race_id", "dim_status": "status_id"}
+
+
+def merge_delivery(spark: SparkSession, sources: dict[str, DataFrame | None], root: str,
+                   rules: StatusRules = DEFAULT_RULES) -> tuple[LoadResult, DataFrame]:
+    """Merge a later delivery into the warehouse stored at ``root`` and publish all six tables.
+
+    A dimension row whose natural id is stored keeps its surrogate key and takes the
+    delivery's attributes; new ids get the keys after the highest stored one, by ascending
+    id; stored rows that the delivery lacks stay. The fact is merged by (driver, race), the
+    last delivery winning; ``races`` must hold the races of all delivered results. Merging
+    the same delivery again changes nothing. Returns the validated load and a report:
+    table_name, natural_id, sk and whether this delivery ``added`` the row.
+    """
+    store = TableStore(spark, root)
+    before = open_warehouse(spark, root)
+
+    def merged(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        rows = build()
+        return rows.unionByName(before.table(name).join(
+            rows.select(NATURAL_KEYS[name]), NATURAL_KEYS[name], "left_anti"))
+
+    builders = dimension_builders(sources, rules, before)
+    written = _write_dimensions(
+        store, {name: lambda n=name, b=build: merged(n, b) for name, build in builders.items()})
+    dims = {name: spark.read.parquet(path) for name, path in written.items()}
+    batch = resolved_deliveries(spark, sources, Warehouse(fact_result=before.fact_result, **dims))
+    fact = merge_last_delivery(before.fact_result, batch, current_timestamp_literal())
+    written["fact_result"] = store.write("fact_result", fact, partition_by=["season"])
+    store.publish(written)
+    wh = open_warehouse(spark, root, written)
+    validation = validate_warehouse(sources, wh)
+    result = LoadResult(store, written, wh, validation, report_validation(validation))
+    return result, reduce(DataFrame.unionByName, [
+        _key_report(name, before.table(name), wh.table(name)) for name in DIMENSIONS])
+
+
+def _key_report(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    natural, sk = NATURAL_KEYS[name], f"{name.removeprefix('dim_')}_sk"
+    known = before.select(natural, F.lit(False).alias("_added"))
+    return after.join(known, natural, "left").select(
+        F.lit(name).alias("table_name"), F.col(natural).alias("natural_id"), F.col(sk).alias("sk"),
+        F.coalesce("_added", F.lit(True)).alias("added"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.labels import NO_STOP_DATA, stop_strategy
@@ -92,3 +92,43 @@ def stop_strategy_by_era(wh: Warehouse, from_season: int = PIT_DATA_FROM,
         round_percent(F.col("_podiums"), F.col("total")).alias("pct_podium"),
         round_percent(F.col("_dnfs"), F.col("total")).alias("pct_dnf"))
     return filter_in_optional(out, "race_era", eras).orderBy("race_era", "strategy")
+
+
+def first_stops(wh: Warehouse, pit_stops: DataFrame, from_season: int = PIT_DATA_FROM) -> DataFrame:
+    """The entries of ``pit_stop_entries`` by their keys, with the lap of their first stop
+    (``first_lap``) and the most laps that anyone completed in their race (``race_laps``)."""
+    fact = wh.fact_result.where(F.col("season") >= F.lit(from_season))
+    entries = fact.where((F.col("stops") > 0) & (F.col("grid") > 0)).select(
+        "driver_sk", "team_sk", "circuit_sk", "race_sk", "grid", "stops", "finish", "gain")
+    laps = pit_stops.groupBy("raceId", "driverId").agg(F.min("lap").alias("first_lap"))
+    lengths = fact.groupBy("race_sk").agg(F.max("laps").alias("race_laps"))
+    return (entries
+            .join(wh.dim_race.select("race_sk", "race_era", F.col("race_id").alias("raceId")), "race_sk")
+            .join(wh.dim_driver.select("driver_sk", F.col("driver_id").alias("driverId")), "driver_sk")
+            .join(laps, ["raceId", "driverId"]).join(lengths, "race_sk"))
+
+
+def pit_window_by_circuit(wh: Warehouse, pit_stops: DataFrame, from_season: int = PIT_DATA_FROM,
+                          min_entries: int = 5) -> DataFrame:
+    """Places gained at each circuit by the tenth of the race in which the first stop was made.
+
+    ``best`` marks a circuit's windows with the highest rounded mean gain. The median lap
+    comes from counts per lap, so its state is as small as a race is long.
+    """
+    laps = F.col("race_laps").cast("int")
+    tenth = F.when(laps > 0, F.ceil(F.lit(10) * F.col("first_lap") / laps)).otherwise(10)
+    by_lap = (first_stops(wh, pit_stops, from_season)
+              .withColumn("window", F.greatest(F.lit(1), F.least(F.lit(10), tenth)).cast("int"))
+              .groupBy("circuit_sk", "window", "first_lap")
+              .agg(F.count(F.lit(1)).alias("_n"), F.sum("gain").alias("_gain"), F.count("gain").alias("_gains"),
+                   F.sum("finish").alias("_finish"), F.count("finish").alias("_finishes")))
+    windows = by_lap.groupBy("circuit_sk", "window").agg(
+        F.sum("_n").alias("entries"), F.percentile("first_lap", F.lit(0.5), F.col("_n")).alias("median_lap"),
+        *[F.sum(c).alias(c) for c in ("_gain", "_gains", "_finish", "_finishes")]).where(F.col("entries") >= min_entries)
+    gain = round_ratio(F.col("_gain"), F.col("_gains"), 2, 6)
+    circuits = F.broadcast(wh.dim_circuit.select("circuit_sk", "circuit_id", F.col("circuit_name").alias("circuit")))
+    best = F.col("avg_gain") == F.max("avg_gain").over(Window.partitionBy("circuit_id"))
+    return windows.withColumn("avg_gain", gain).join(circuits, "circuit_sk").select(
+        "circuit_id", "circuit", "window", "entries", "median_lap", "avg_gain",
+        round_ratio(F.col("_finish"), F.col("_finishes"), 1, 4).alias("avg_finish"),
+        F.coalesce(best, F.lit(False)).alias("best"))

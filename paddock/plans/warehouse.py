@@ -14,8 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from paddock.functions.labels import DEFAULT_RULES, StatusRules
+from paddock.operators.keys import continued_key, dense_key
 from paddock.plans.dimensions import (
-    build_dim_circuit, build_dim_driver, build_dim_race, build_dim_status, build_dim_team,
+    Numbering, build_dim_circuit, build_dim_driver, build_dim_race, build_dim_status,
+    build_dim_team,
 )
 from paddock.plans.fact import FactBuild, FactCounts, plan_fact
 from paddock.schemas import WAREHOUSE_SOURCES
@@ -51,22 +53,27 @@ class Warehouse:
         return plan_warehouse(spark, folder, rules, loaded_at)[0]
 
 
-def dimension_builders(sources: dict[str, DataFrame | None],
-                       rules: StatusRules = DEFAULT_RULES) -> dict[str, Callable[[], DataFrame]]:
+def dimension_builders(sources: dict[str, DataFrame | None], rules: StatusRules = DEFAULT_RULES,
+                       stored: Warehouse | None = None) -> dict[str, Callable[[], DataFrame]]:
     """One planning function per dimension; each runs a small job for its key ranges,
-    so independent dimensions can be planned (and written) concurrently."""
+    so independent dimensions can be planned (and written) concurrently.
+
+    With a ``stored`` warehouse, rows that it knows keep their surrogate keys."""
+    def numbering(table: str) -> Numbering:
+        return continued_key(stored.table(table)) if stored else dense_key
+
     def need(name: str) -> DataFrame:
         if sources.get(name) is None:
             raise FileNotFoundError(f"source {name!r} is required to build the warehouse")
         return sources[name]
     return {
-        "dim_driver": lambda: build_dim_driver(need("drivers")),
+        "dim_driver": lambda: build_dim_driver(need("drivers"), numbering("dim_driver")),
         "dim_team": lambda: build_dim_team(need("constructors"),
                                            sources.get("constructor_results"),
-                                           sources.get("races")),
-        "dim_circuit": lambda: build_dim_circuit(need("circuits")),
-        "dim_race": lambda: build_dim_race(need("races")),
-        "dim_status": lambda: build_dim_status(need("finish_status"), rules),
+                                           sources.get("races"), numbering("dim_team")),
+        "dim_circuit": lambda: build_dim_circuit(need("circuits"), numbering("dim_circuit")),
+        "dim_race": lambda: build_dim_race(need("races"), numbering("dim_race")),
+        "dim_status": lambda: build_dim_status(need("finish_status"), rules, numbering("dim_status")),
     }
 
 

@@ -32,7 +32,7 @@ def test_matches_sql_statement(spark, sf_mid, name):
 ODD_QUERIES = [
     "build_dim_driver", "build_dim_team", "build_dim_race", "build_dim_status", "build_fact_result",
     "results_typed", "duplicate_entry_report", "fact_reconciliation", "championship_progression",
-    "team_efficiency_by_era", "winner_age_by_season", "stop_strategy_by_era", "source_orphans",
+    "team_efficiency_by_era", "era_dominance", "pit_window_by_circuit", "winner_age_by_season", "stop_strategy_by_era", "source_orphans",
     "lap_time_trim", "grid_box_stats", "dnf_rate_by_era", "validate_warehouse", "fact_upsert",
 ]
 
