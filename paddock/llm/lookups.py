@@ -9,17 +9,23 @@ from pyspark.sql import functions as F
 FREQUENT = 10_000
 
 
+def join_frequent(rows: DataFrame, found: DataFrame, key: str, frequent: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with ``found``, which has at most one row per ``key``, given the fewer than FREQUENT frequent keys.
+
+    The rows of these keys stay where they are and meet a broadcast; only the others are shuffled by key.
+    """
+    near = found.join(F.broadcast(frequent), key, "left_semi")
+    often = rows.join(F.broadcast(frequent), key, "left_semi").join(F.broadcast(near), key, how)
+    return often.unionByName(rows.join(F.broadcast(frequent), key, "left_anti").join(found, key, how))
+
+
 def look_up(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
     """Left join of ``rows`` with ``found``, which has at most one row per ``key``.
 
-    The rows of frequent keys stay where they are and meet a broadcast of fewer than
-    FREQUENT rows; only the other rows are shuffled by key. Reads ``rows`` several times,
-    so it should be a stored table. Rows with a null key are kept and find nothing.
+    Frequent keys are counted first, so ``rows`` is read several times and should be a
+    stored table. Rows with a null key are kept and find nothing.
     """
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    frequent = counts.where(F.col("count") > rows.count() / FREQUENT).select(key)
-    near = found.join(F.broadcast(frequent), key, "left_semi")
-    often = rows.join(F.broadcast(frequent), key, "left_semi").join(F.broadcast(near), key, "left")
-    rest = rows.join(F.broadcast(frequent), key, "left_anti")
-    seldom = rest.where(F.col(key).isNotNull()).join(found, key, "left")
-    return often.unionByName(seldom).unionByName(rest.where(F.col(key).isNull()), allowMissingColumns=True)
+    filled = rows.where(F.col(key).isNotNull())
+    frequent = filled.groupBy(key).count().where(F.col("count") > rows.count() / FREQUENT).select(key)
+    return join_frequent(filled, found, key, frequent, "left").unionByName(
+        rows.where(F.col(key).isNull()), allowMissingColumns=True)
