@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.llm.arrays import slices
+from paddock.llm.arrays import PrefixHash, mix, slices, texts_of, word_bounds
 from paddock.llm.tables import read_table, stored
 
 CAPACITY = 2048
@@ -28,6 +28,8 @@ SEPARATOR = 0
 TOKENIZER = "word_bpe_49k.json"
 #: Distinct words whose ids a task remembers before it starts anew.
 REMEMBERED_WORDS = 600_000
+#: New words whose encodings exist at once.
+LEARNT_TOGETHER = 20_000
 #: Pieces of one length that are numbered together.
 NUMBERED_TOGETHER = 500_000
 
@@ -35,49 +37,74 @@ NUMBERED_TOGETHER = 500_000
 class WordTokenizer:
     """Token ids of many texts at once, for tokenizers that never join across white space.
 
-    Each distinct word is tokenised once and its ids are reused.
+    Words are told apart by 64-bit hashes; each is tokenised once and its ids are reused.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use all cores
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        own = ((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if not (t.normalized or t.single_word))
+        self.mark_id, self.mark = next(own, (-1, ""))
         self._forget()
 
-    def _forget(self, size: int = REMEMBERED_WORDS) -> None:
-        self.known: dict[str, int] = {"": 0}
+    def _forget(self) -> None:
+        self.hashes, self.entries = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
-        self.starts, self.sizes = np.zeros(size, np.int64), np.zeros(size, np.int64)
-
-    def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
-        if self.used + len(flat) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(flat)), np.uint32)])
-        first = len(self.known)
-        self.known.update(zip(words, range(first, first + len(words))))
-        self.ids[self.used:self.used + len(flat)] = flat
-        self.starts[first:first + len(words)] = self.used + np.cumsum(sizes) - sizes
-        self.sizes[first:first + len(words)] = sizes
-        self.used += len(flat)
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _tokenise(self, words: list[bytes]) -> np.ndarray:
+        """Store the ids of words; returns the number of each one's entry.
+
+        Words are joined with a token of the tokenizer's own, which never merges with its
+        neighbours, so that many are encoded at once. Words that hold this token go alone.
+        """
+        mark, sizes = self.mark.encode(), []
+        for start in range(0, len(words), LEARNT_TOGETHER):
+            block = words[start:start + LEARNT_TOGETHER]
+            lines = [block[k:k + 256] for k in range(0, len(block), 256)]
+            found = self.tokenizer.encode_batch_fast([mark.join([*line, b""]).decode() for line in lines], add_special_tokens=False)
+            for line, encoding in zip(lines, found):
+                ids = np.array(encoding.ids, np.uint32)
+                ends = np.flatnonzero(ids == self.mark_id)
+                if mark and len(ends) == len(line):
+                    ids, counts = ids[ids != self.mark_id], np.diff(ends, prepend=-1) - 1
+                else:
+                    alone = [self.tokenizer.encode(word.decode(), add_special_tokens=False).ids for word in line]
+                    ids, counts = np.array(sum(alone, []), np.uint32), np.array(list(map(len, alone)))
+                if self.used + len(ids) > len(self.ids):
+                    self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.uint32)])
+                self.ids[self.used:self.used + len(ids)] = ids
+                self.used += len(ids)
+                sizes.append(counts)
+        first, sizes = len(self.sizes), np.concatenate([np.zeros(0, np.int64), *sizes])
+        self.starts = np.concatenate([self.starts, self.used - sizes.sum() + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        return np.arange(first, len(self.sizes))
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        words = [w for part in split for w in part]
-        new = set(words).difference(self.known)
-        if new and len(self.known) + len(new) > REMEMBERED_WORDS:
+        texts = texts_of(column)
+        starts, ends, first = word_bounds(texts)
+        hashes, at, word = np.unique(mix(PrefixHash(texts.data).of(starts, ends)), return_index=True, return_inverse=True)
+        place = np.searchsorted(self.hashes, hashes)
+        new = np.append(self.hashes, np.uint64(0))[place] != hashes
+        new |= place == len(self.hashes)
+        if new.any() and len(self.sizes) + new.sum() > REMEMBERED_WORDS:
             # These texts need all their words at once, however many they are.
-            new = set(words) - {""}
-            self._forget(max(REMEMBERED_WORDS, len(new) + 1))
-        if new:
-            self._learn(sorted(new))
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        sizes = self.sizes[at]
-        ends = np.cumsum(sizes)
-        gather = np.repeat(self.starts[at] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
-        last = np.cumsum(np.fromiter(map(len, split), np.int64, len(split)))
-        return self.ids[gather], np.diff(np.concatenate([[0], ends])[np.concatenate([[0], last])])
+            self._forget()
+            place, new = np.zeros(len(hashes), np.int64), np.ones(len(hashes), bool)
+        if new.any():
+            data = texts.data.tobytes()
+            entries = self._tokenise([data[a:b] for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])
+            self.hashes = np.insert(self.hashes, place[new], hashes[new])
+            self.entries = np.insert(self.entries, place[new], entries)
+            place = np.searchsorted(self.hashes, hashes)
+        entry = self.entries[place][word]
+        sizes = self.sizes[entry]
+        last = np.cumsum(sizes)
+        gather = np.repeat(self.starts[entry] - (last - sizes), sizes) + np.arange(last[-1] if len(last) else 0)
+        return self.ids[gather], np.diff(np.concatenate([[0], last])[first])
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, separator: int = SEPARATOR,
@@ -92,7 +119,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, sepa
         words = WordTokenizer(tokenizer)
         for batch in batches:
             for part in slices(batch, "text"):
-                ids, counts = words.encode(part.column("text").to_pylist())
+                ids, counts = words.encode(part.column("text"))
                 ends = np.cumsum(counts)
                 ids = np.insert(ids, ends, separator).astype("<u4")
                 counts, ends = counts + 1, ends + np.arange(1, len(counts) + 1)

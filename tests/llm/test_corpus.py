@@ -8,6 +8,7 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from paddock.llm import html_extraction, language_id, line_cleaning, mixing, near_duplicates, packing
@@ -93,6 +94,7 @@ def test_packing_equals_best_fit_decreasing(docs, empty):
 def test_texts_with_more_words_than_are_remembered(monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
     samples = [["one two"], ["one " + words(40, 8), "two"], ["one  two three"], [words(30, 9)]]
+    samples = [pa.array(s) for s in samples]
     expected = [packing.WordTokenizer(path).encode(s) for s in samples]
     monkeypatch.setattr(packing, "REMEMBERED_WORDS", 10)
     tokenizer = packing.WordTokenizer(path)
@@ -101,6 +103,21 @@ def test_texts_with_more_words_than_are_remembered(monkeypatch):
         assert found[0].tolist() == ids.tolist() and found[1].tolist() == counts.tolist()
 
 
+def test_pieces_hold_the_ids_of_the_tokenizer(spark, texts):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    tokenizer = Tokenizer.from_file(path)
+    texts = texts + ["It's <|endoftext|> here<|startoftext|>x  ÉTÉ\tΣΑΣ\r\n", " \n ", "x" * 5000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    rows = sorted(packing.token_pieces(docs, path, capacity=100).collect())
+    for i, text in enumerate(texts):
+        ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
+        own = [r for r in rows if r.doc_id == i]
+        assert [(r.piece, r.start, r.length) for r in own] == [
+            (k, 100 * k, min(100, len(ids) - 100 * k)) for k in range(-(-len(ids) // 100))]
+        assert [crc32(r.token_ids) for r in own] == [crc32(ids[r.start:r.start + r.length].tobytes()) for r in own]
+
+
 def test_repeated_passages_match_brute_force(docs, empty, texts):
     first, expected = {}, {}
     for doc_id, text in enumerate(texts):
