@@ -109,7 +109,10 @@ def warehouse_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_kpis_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return overview.warehouse_kpis_approx(_warehouse(spark, source_dir))
+    wh = _warehouse(spark, source_dir)
+    path = TableStore(spark, scratch_path(spark, "sketches")).write(
+        "season_sketches", overview.season_sketches(wh.fact_result))
+    return overview.warehouse_kpis_approx(spark.read.parquet(path), wh.dim_race)
 
 
 # Dimensions and fact ----------------------------------------------------------

@@ -4,11 +4,14 @@ Histogram bounds are scalar subqueries over the values, so the whole
 histogram is one lazy plan; Catalyst merges the min and max subqueries into
 one aggregation. Exact percentiles first count each distinct value (a
 map-side combined aggregation), then interpolate over the counts, so their
-memory grows with the number of distinct values, not with rows.
+memory grows with the number of distinct values, not with rows. Quantiles of a
+whole column are selected instead, by narrowing the range of values that holds
+each wanted rank; no task then holds more than one count per bin.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -61,3 +64,41 @@ def exact_percentiles(values: DataFrame, column: str, probabilities: Sequence[fl
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
     return counted.groupBy(*keys).agg(
         F.percentile(F.col(column), probs, F.col("_n")).alias("p"))
+
+
+def exact_quantiles(values: DataFrame, column: str, probabilities: Sequence[float],
+                    weight: str | None = None, bins: int = 4096) -> list[float | None]:
+    """Linearly interpolated quantiles (closest ranks) of a numeric column, in the order asked.
+
+    Every pass counts the values in equal bins of the ranges that still hold a wanted rank
+    and keeps the smallest and largest value of each bin, so a range narrows to one value
+    within a few passes, whatever the number of distinct values. A row counts ``weight``
+    times. Without values all quantiles are None.
+    """
+    rows = values.select(F.col(column).cast("double").alias("v"),
+                         (F.col(weight) if weight else F.lit(1)).cast("long").alias("n")).where(F.col("v").isNotNull())
+    total, low, high = rows.agg(F.sum("n"), F.min("v"), F.max("v")).first()
+    if not total:
+        return [None] * len(probabilities)
+    places = [(total - 1) * p for p in probabilities]
+    # For each wanted rank the range of values that it lies in and the number of smaller values.
+    wanted = {rank: (low, high, 0) for place in places for rank in (math.floor(place), math.ceil(place))}
+    while open_ranges := sorted({r for r in wanted.values() if r[0] < r[1]}):
+        part, place = F.lit(None).cast("int"), F.lit(None).cast("int")
+        for i, (lo, hi, _) in enumerate(open_ranges):
+            inside = F.col("v").between(lo, hi)
+            part = F.when(inside, i).otherwise(part)
+            place = F.when(inside, bin_index(F.col("v"), F.lit(lo), F.lit(hi), bins)).otherwise(place)
+        found = rows.select(part.alias("part"), place.alias("bin"), "v", "n").where(F.col("part").isNotNull()).groupBy(
+            "part", "bin").agg(F.sum("n").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).orderBy("part", "bin").collect()
+        for rank, (lo, hi, before) in wanted.items():
+            if lo < hi:
+                own = open_ranges.index((lo, hi, before))
+                for row in (r for r in found if r.part == own):
+                    if rank < before + row.n:
+                        wanted[rank] = (row.lo, row.hi, before)
+                        break
+                    before += row.n
+    below, above = ([wanted[f(place)][0] for place in places] for f in (math.floor, math.ceil))
+    return [a if a == b else (math.ceil(place) - place) * a + (place - math.floor(place)) * b
+            for place, a, b in zip(places, below, above)]

@@ -1,12 +1,10 @@
 """Lap-time trimming for pace analysis.
 
 Lap seconds are ``milliseconds / 1000`` of every lap row with a time,
-repeated rows included. The exact bounds are interpolated percentiles over
-per-value counts: the aggregation state holds one entry per distinct lap
-time (milliseconds are whole numbers within a bounded range of lap
-durations), never one per row. ``lap_time_trim_approx`` swaps in
-fixed-size quantile sketches for tables whose distinct values are not
-bounded, and still counts exactly against the bounds it returns.
+repeated rows included. The exact bounds are interpolated percentiles, selected
+by narrowing the range of values around them in a few passes, so no task holds
+all distinct lap times. ``lap_time_trim_approx`` takes one pass with fixed-size
+quantile sketches and still counts exactly against the bounds it returns.
 """
 
 from __future__ import annotations
@@ -15,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.numeric import round_percent, round_ratio
-from paddock.operators.distribution import bin_index, exact_percentiles
+from paddock.operators.distribution import bin_index, exact_quantiles
 from paddock.plans.dimensions import full_name
+from paddock.session import checkpoint_root
 
 TRIM_COLUMNS = ["total", "p_lo", "p_hi", "kept", "below", "above"]
 
@@ -26,26 +25,22 @@ def lap_seconds(lap_times: DataFrame) -> DataFrame:
             .select((F.col("milliseconds") / F.lit(1000.0)).alias("seconds")))
 
 
-def _as_literals(bounds: DataFrame) -> tuple[Column, Column]:
-    """The two bounds of a one-row result, fetched once and used as literals.
-
-    Plans that use the bounds several times then do not recompute them.
-    """
-    row = bounds.first()
-    values = row["p"] if row is not None and row["p"] is not None else [None, None]
+def _literals(values: list[float | None]) -> tuple[Column, Column]:
+    """Two bounds fetched once, so that plans which use them several times do not recompute them."""
     return F.lit(values[0]).cast("double"), F.lit(values[1]).cast("double")
 
 
 def trim_bounds(lap_times: DataFrame, lo: float = 0.01, hi: float = 0.99) -> tuple[Column, Column]:
-    """Exact interpolated percentiles ``lo`` and ``hi`` of lap seconds (one job)."""
-    return _as_literals(exact_percentiles(lap_seconds(lap_times), "seconds", [lo, hi]))
+    """Exact interpolated percentiles ``lo`` and ``hi`` of lap seconds."""
+    return _literals(exact_quantiles(lap_seconds(lap_times), "seconds", [lo, hi]))
 
 
 def approx_trim_bounds(lap_times: DataFrame, lo: float = 0.01, hi: float = 0.99,
                        accuracy: int = 10000) -> tuple[Column, Column]:
     """Sketch-based percentiles: data values whose rank is within n / accuracy of exact."""
-    return _as_literals(lap_seconds(lap_times).agg(F.percentile_approx(
-        "seconds", F.array(F.lit(lo), F.lit(hi)), accuracy).alias("p")))
+    found = lap_seconds(lap_times).agg(F.percentile_approx(
+        "seconds", F.array(F.lit(lo), F.lit(hi)), accuracy).alias("p")).first()["p"]
+    return _literals(found or [None, None])
 
 
 def _trim_counts(lap_times: DataFrame, p_lo: Column, p_hi: Column) -> DataFrame:
@@ -92,13 +87,13 @@ def lap_time_histogram(lap_times: DataFrame, bins: int = 100, lo: float = 0.01,
                        hi: float = 0.99) -> DataFrame:
     """Histograms of lap seconds before ('all') and after ('trimmed') trimming.
 
-    Three passes over the laps: the trim bounds, both stages' ranges in one
-    aggregation, and one count per (all-bin, trimmed-bin) pair, from which
-    both histograms are summed.
+    The laps are read once, to count them per whole millisecond; bounds, ranges and both
+    histograms follow from that small table, which is kept on shared storage.
     """
-    values = lap_seconds(lap_times)
+    checkpoint_root(lap_times.sparkSession)
+    values = lap_seconds(lap_times).groupBy("seconds").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     seconds = F.col("seconds")
-    p_lo, p_hi = trim_bounds(lap_times, lo, hi)
+    p_lo, p_hi = _literals(exact_quantiles(values, "seconds", [lo, hi], "n"))
     inside = (seconds >= p_lo) & (seconds <= p_hi)
     ranges = values.agg(F.min(seconds).alias("a_lo"), F.max(seconds).alias("a_hi"),
                         F.min(F.when(inside, seconds)).alias("t_lo"),
@@ -110,9 +105,8 @@ def lap_time_histogram(lap_times: DataFrame, bins: int = 100, lo: float = 0.01,
     whole = lambda value: F.round(value * F.lit(1000.0))  # bins are found in whole milliseconds
     in_bin = lambda start, width: bin_index(whole(seconds), whole(start), whole(start + width * F.lit(float(bins))), bins)
     pairs = (values.select(in_bin(a_start, a_width).alias("a_bin"),
-                           F.when(inside, in_bin(t_start, t_width))
-                           .alias("t_bin"))
-             .groupBy("a_bin", "t_bin").agg(F.count(F.lit(1)).alias("n")))
+                           F.when(inside, in_bin(t_start, t_width)).alias("t_bin"), "n")
+             .groupBy("a_bin", "t_bin").agg(F.sum("n").alias("n")))
     counts = (pairs.groupBy(F.lit("all").alias("stage"), F.col("a_bin").alias("bin"))
               .agg(F.sum("n").alias("count"))
               .unionByName(pairs.where(F.col("t_bin").isNotNull())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,16 +29,28 @@ def warehouse_kpis(wh: Warehouse) -> DataFrame:
                    last_year=years.select("last_year").scalar().cast("smallint"))
 
 
-def warehouse_kpis_approx(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
-    """The same headline numbers with HyperLogLog++ distinct counts (relative error ~rsd).
+SKETCH_BITS = 14  # relative error about 0.8%
+
+
+def season_sketches(fact: DataFrame) -> DataFrame:
+    """One row per season with a mergeable distinct-count sketch of each key.
 
-    One pass over the fact with fixed-size sketches, however many rows.
+    Sketches have a fixed size, so stored ones stand in for the season's rows.
     """
-    spark = wh.fact_result.sparkSession
-    sketches = wh.fact_result.agg(*[F.approx_count_distinct(key, rsd).alias(name)
-                                    for name, key in KEYS])
-    years = wh.dim_race.agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
-    return one_row(spark,
-                   **{name: sketches.select(name).scalar().cast("bigint") for name, _ in KEYS},
-                   first_year=years.select("first_year").scalar().cast("smallint"),
-                   last_year=years.select("last_year").scalar().cast("smallint"))
+    return fact.groupBy("season").agg(*[F.hll_sketch_agg(key, F.lit(SKETCH_BITS)).alias(name) for name, key in KEYS])
+
+
+def updated_sketches(stored: DataFrame, fact: DataFrame, seasons: Sequence[int]) -> DataFrame:
+    """``stored`` sketches with those of ``seasons`` taken anew; of a fact partitioned by season
+    only these partitions are read."""
+    listed = F.col("season").isin(list(seasons))
+    return stored.where(~listed).unionByName(season_sketches(fact.where(listed)))
+
+
+def warehouse_kpis_approx(sketches: DataFrame, dim_race: DataFrame) -> DataFrame:
+    """The same headline numbers with distinct counts estimated from season sketches."""
+    years = dim_race.agg(F.min("year").cast("smallint").alias("first_year"), F.max("year").cast("smallint").alias("last_year"))
+    counts = sketches.agg(*[F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(name)), F.lit(0)).cast("bigint").alias(name)
+                            for name, _ in KEYS])
+    return one_row(sketches.sparkSession, **{name: counts.select(name).scalar() for name, _ in KEYS},
+                   **{name: years.select(name).scalar() for name in years.columns})

@@ -2,9 +2,9 @@
 
 Every check returns rows of (check, subject, expected, actual, passed).
 The counts of one report are a union of tagged single-row aggregates, so a
-report is one job however many tables it covers; orphan counts are anti
-joins, which adaptive execution runs as broadcast joins when the parent is
-small. A failed check is reported, never raised.
+report is one job however many tables it covers; orphans are counted per key
+before the anti join, so a key that most rows share is one row in it. A failed
+check is reported, never raised.
 """
 
 from __future__ import annotations
@@ -39,6 +39,15 @@ def tagged_count(df: DataFrame, subject: str, name: str = "actual") -> DataFrame
         .select(F.lit(subject).alias("subject"), name)
 
 
+def orphan_count(child: DataFrame, key: str, parent: DataFrame, parent_key: str, subject: str,
+                 name: str = "actual") -> DataFrame:
+    """One row (subject, <name>): the rows of ``child`` whose key is NULL or that ``parent`` lacks."""
+    per_key = child.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+    keys = parent.select(F.col(parent_key).alias("_key"))
+    return per_key.join(keys, "_key", "left_anti").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias(name)).select(F.lit(subject).alias("subject"), name)
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
@@ -71,12 +80,8 @@ def check_row_counts(sources: dict[str, DataFrame | None], wh: Warehouse) -> Dat
 
 def check_foreign_keys(wh: Warehouse) -> DataFrame:
     """Fact rows whose key is NULL or has no dimension row, per foreign key (one job)."""
-    counts = []
-    for key, dim in FOREIGN_KEYS:
-        parent = wh.table(dim).select(F.col(key).alias("_k")).distinct()
-        orphans = wh.fact_result.select(key).join(parent, F.col(key) == F.col("_k"), "left_anti")
-        counts.append(tagged_count(orphans, key))
-    return _zero_expected("foreign_key", _union(counts))
+    return _zero_expected("foreign_key", _union([
+        orphan_count(wh.fact_result, key, wh.table(dim), key, key) for key, dim in FOREIGN_KEYS]))
 
 
 def check_not_null(wh: Warehouse) -> DataFrame:
@@ -135,13 +140,8 @@ ORPHAN_LINKS = [
 
 def source_orphans(sources: dict[str, DataFrame]) -> DataFrame:
     """Raw rows whose reference is NULL or points to no parent row, for five links."""
-    counts = []
-    for link, child, ccol, parent, pcol in ORPHAN_LINKS:
-        parent_keys = sources[parent].select(F.col(pcol).alias("_k")).distinct()
-        orphans = sources[child].select(ccol).join(parent_keys, F.col(ccol) == F.col("_k"),
-                                                   "left_anti")
-        counts.append(tagged_count(orphans, link, "orphans"))
-    return _union(counts).select(F.col("subject").alias("link"), "orphans",
+    return _union([orphan_count(sources[child], ccol, sources[parent], pcol, link, "orphans")
+                   for link, child, ccol, parent, pcol in ORPHAN_LINKS]).select(F.col("subject").alias("link"), "orphans",
                                  (F.col("orphans") == 0).alias("ok"))
 
 

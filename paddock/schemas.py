@@ -110,6 +110,26 @@ WAREHOUSE_TABLES: dict[str, list[tuple[str, str]]] = {
     "fact_result": FACT_RESULT,
 }
 
+# What the catalog says about the tables, and about columns whose name does not say it all.
+TABLE_COMMENTS = {
+    "dim_driver": "One row per driver",
+    "dim_team": "One row per constructor, with the era of the median year of its results",
+    "dim_circuit": "One row per circuit",
+    "dim_race": "One row per race of the calendar",
+    "dim_status": "One row per finishing status, with its category",
+    "fact_result": "One row per driver and race",
+}
+COLUMN_COMMENTS = {
+    "driver_sk": "Surrogate key of the driver", "team_sk": "Surrogate key of the constructor",
+    "circuit_sk": "Surrogate key of the circuit", "race_sk": "Surrogate key of the race",
+    "status_sk": "Surrogate key of the finishing status",
+    "grid": "Starting slot; 0 is the pit lane", "finish": "Place in the final classification, retirements included",
+    "stops": "Recorded pit stops; 0 also where none were recorded", "total_ms": "Race time in milliseconds",
+    "gain": "Places gained: grid less finish", "is_dnf": "Whether the driver did not finish",
+    "team_era": "Era of the median year of the team results", "race_era": "Era of the season",
+    "result_id": "Delivery that the row comes from", "loaded_at": "When the row was first loaded",
+}
+
 # Which raw source each warehouse table is loaded from.
 TABLE_SOURCE = {
     "dim_driver": "drivers",

@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.schemas import WAREHOUSE_TABLES, stored_schema
+from paddock.schemas import COLUMN_COMMENTS, TABLE_COMMENTS, WAREHOUSE_TABLES, stored_schema
 from paddock.sources import files
 
 log = logging.getLogger(__name__)
@@ -116,21 +116,40 @@ class TableStore:
 
 
 def register_catalog(spark: SparkSession, namespace: str, tables: dict[str, str]) -> None:
-    """Expose published snapshots as catalog tables ``<namespace>.<table>`` for SQL.
+    """Expose published snapshots for SQL as ``<namespace>.<table>``, all of them in one step.
 
-    The catalog entries are external tables pointing at immutable snapshot
-    folders; re-registering only repoints them.
+    Each name is a view of its table's snapshots, which are partitions of
+    ``<table>_loads``, restricted to the newest row of ``<namespace>.loads``. The new
+    snapshots are added first, unseen; one insert into ``loads`` then switches every
+    table. A registration that stops at any point leaves readers with one whole load.
+    Views of dimensions also have the load time, as ``loaded_at``.
     """
+    load = new_run_id()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.loads (load STRING, loaded_at TIMESTAMP) USING parquet "
+              "COMMENT 'Published loads; the tables show the newest'")
     for table, path in tables.items():
-        spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{table}`")
-        parts = sorted({n.split("=")[0] for n, is_dir in files.list_children(spark, path) if is_dir and "=" in n})
-        declared = stored_schema(table)
-        columns = f"({declared})" if declared else ""
-        partitioned = f"PARTITIONED BY ({', '.join(parts)})" if declared and parts else ""
-        spark.sql(f"CREATE TABLE `{namespace}`.`{table}` {columns} USING parquet {partitioned} LOCATION '{path}'")
-        if parts:
-            spark.sql(f"ALTER TABLE `{namespace}`.`{table}` RECOVER PARTITIONS")
+        declared = stored_schema(table) or spark.read.parquet(path).schema.toDDL()
+        parts = [name for name, is_dir in files.list_children(spark, path) if is_dir and "=" in name]
+        keys = sorted({name.split("=")[0] for name in parts})
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{table}_loads` ({declared}, load STRING) USING parquet "
+                  f"PARTITIONED BY ({', '.join(['load', *keys])})")
+        places = [(f", {name}", f"{path}/{name}") for name in parts] if keys else [("", path)]
+        if places:
+            spark.sql(f"ALTER TABLE `{namespace}`.`{table}_loads` ADD " + " ".join(
+                f"PARTITION (load='{load}'{part}) LOCATION '{place}'" for part, place in places))
+    spark.sql(f"INSERT INTO `{namespace}`.loads VALUES ('{load}', current_timestamp())")
+    for table in tables:
+        columns = [name for name in spark.table(f"`{namespace}`.`{table}_loads`").columns if name != "load"]
+        declared = [name for name, _ in WAREHOUSE_TABLES.get(table, [])]
+        columns.sort(key=lambda name: declared.index(name) if name in declared else len(declared))
+        comments = [f"`{name}` COMMENT '{COLUMN_COMMENTS.get(name, name.replace('_', ' '))}'" for name in columns]
+        time = "" if "loaded_at" in columns else f", (SELECT max(loaded_at) FROM `{namespace}`.loads) AS loaded_at"
+        if time:
+            comments.append(f"loaded_at COMMENT '{COLUMN_COMMENTS['loaded_at']}'")
+        spark.sql(f"CREATE VIEW IF NOT EXISTS `{namespace}`.`{table}` ({', '.join(comments)}) "
+                  f"COMMENT '{TABLE_COMMENTS.get(table, table)}' AS SELECT {', '.join(f'`{c}`' for c in columns)}{time} "
+                  f"FROM `{namespace}`.`{table}_loads` WHERE load = (SELECT max(load) FROM `{namespace}`.loads)")
 
 
 def catalog_columns(spark: SparkSession, namespace: str) -> DataFrame:

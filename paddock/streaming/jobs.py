@@ -5,29 +5,33 @@ commits and state) in a checkpoint folder, so a restart neither loses nor
 repeats input. Outputs do not depend on micro-batch boundaries:
 
 * lap_times_dedup: ``dropDuplicates`` on (race, driver, lap) with no
-  watermark, because late laps must never be dropped; the state store holds
-  one entry per key, spread over the shuffle partitions, and the file sink
-  commits each batch exactly once.
+  watermark, because late laps must never be dropped; the state holds one
+  entry per key, on the executors' disks rather than in their memory, and the
+  file sink commits each batch exactly once.
 * pit_stop_counts: a streaming aggregation in update mode; each batch
   writes the new running totals of the keys it touched (KeyedTable, which
   compacts every ``compact_every`` batches).
 * results_upsert: each batch resolves its deliveries against the static
   dimensions and writes its last delivery per (driver, race); reads keep the
   highest resultId per key, so identical repeats and replays change nothing.
-* standings: each batch adds first deliveries to a first-wins entry table,
-  then recomputes the final standings of only the seasons it touched.
+* standings: a driver's season is the state; each batch updates the seasons of
+  the drivers it holds and writes their totals, and reading ranks these totals.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paddock.operators.relational import pick_per_key
-from paddock.plans import championship
 from paddock.plans.fact import ENTRY_KEYS, FACT_COLUMNS, finish_fact, resolve_results
 from paddock.plans.warehouse import Warehouse
 from paddock.sources import files
@@ -74,12 +78,28 @@ def _writer(df: DataFrame, checkpoint: str, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, so it is not bounded by executor memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def lap_times_dedup(laps: DataFrame, output: str, checkpoint: str,
                     available_now: bool = True) -> StreamRun:
     """Keep one row per (raceId, driverId, lap), late rows included."""
     distinct = laps.dropDuplicates(LAP_KEYS)
-    query = (_writer(distinct, checkpoint, available_now).format("parquet")
-             .outputMode("append").start(output))
+    with _state_on_disk(laps.sparkSession):
+        query = (_writer(distinct, checkpoint, available_now).format("parquet")
+                 .outputMode("append").start(output))
     return StreamRun(query, output)
 
 
@@ -97,8 +117,9 @@ def pit_stop_counts(pit_stops: DataFrame, output: str, checkpoint: str,
     table = KeyedTable(pit_stops.sparkSession, output, ENTRY_KEYS, compact_every=compact_every)
     totals = (pit_stops.groupBy(*ENTRY_KEYS)
               .agg(F.count(F.lit(1)).alias("stops"), F.max("lap").alias("last_lap")))
-    query = (_writer(totals, checkpoint, available_now).outputMode("update")
-             .foreachBatch(lambda batch, batch_id: table.write_batch(batch, batch_id)).start())
+    with _state_on_disk(pit_stops.sparkSession):
+        query = (_writer(totals, checkpoint, available_now).outputMode("update")
+                 .foreachBatch(lambda batch, batch_id: table.write_batch(batch, batch_id)).start())
     return StreamRun(query, output)
 
 
@@ -121,9 +142,13 @@ def results_upsert(results: DataFrame, wh: Warehouse, races: DataFrame,
                        compact_every=compact_every)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        resolved = _resolved(batch, wh, races)
-        last = pick_per_key(resolved, ENTRY_KEYS, "resultId", last=True)
-        table.write_batch(finish_fact(last, pit_stops, F.current_timestamp()), batch_id)
+        last = pick_per_key(_resolved(batch, wh, races), ENTRY_KEYS, "resultId", last=True).persist()
+        try:
+            # Only the stops of the batch's entries are counted.
+            stops = pit_stops.join(last.select(*ENTRY_KEYS), ENTRY_KEYS, "left_semi") if pit_stops is not None else None
+            table.write_batch(finish_fact(last, stops, F.current_timestamp()), batch_id)
+        finally:
+            last.unpersist()
 
     query = _writer(results, checkpoint, available_now).foreachBatch(upsert).start()
     return StreamRun(query, output)
@@ -133,36 +158,64 @@ def read_results_upsert(spark: SparkSession, output: str) -> DataFrame:
     return KeyedTable(spark, output, FACT_KEYS, version="result_id").read().select(*FACT_COLUMNS)
 
 
+SEASON_KEYS = ["season", "driver"]
+SEASON_TOTALS = ("season smallint, driver string, round smallint, race_ids array<bigint>, driver_sks array<int>, "
+                 "teams array<string>, running_cents array<bigint>")
+
+
+def _season_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add deliveries to the races of one driver name in one season; the first delivery of a race counts.
+
+    The state maps race and driver to the delivery that counts. The result has the entries
+    of the driver's last round with the points up to each, in order of race and driver key.
+    """
+    entries = {tuple(k): v for k, v in json.loads(state.get[0])} if state.exists else {}
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            place, delivery = (int(row.round), int(row.race_id), int(row.driver_sk)), [int(row.resultId), int(row.cents), row.team]
+            entries[place] = min(entries.get(place, delivery), delivery, key=lambda d: d[0])
+    state.update((json.dumps([[list(k), v] for k, v in entries.items()]),))
+    last, total, shown = max(entries)[0], 0, []
+    for (round_, race_id, driver_sk), (_, cents, team) in sorted(entries.items(), key=lambda e: e[0]):
+        total += cents
+        if round_ == last:
+            shown.append((race_id, driver_sk, team, total))
+    races, drivers, teams, cents = map(list, zip(*shown))
+    yield pd.DataFrame({"season": [key[0]], "driver": [key[1]], "round": [last], "race_ids": [races], "driver_sks": [drivers],
+                        "teams": [teams], "running_cents": [cents]})
+
+
 def standings(results: DataFrame, wh: Warehouse, races: DataFrame, output: str,
               checkpoint: str, available_now: bool = True,
               compact_every: int = COMPACT_EVERY) -> StreamRun:
-    """Final top ten per season, kept current as deliveries arrive (first delivery counts)."""
-    spark = results.sparkSession
-    entries = KeyedTable(spark, f"{output}/entries", FACT_KEYS, version="_first",
-                         compact_every=compact_every)
-    board = KeyedTable(spark, f"{output}/standings", ["season"], compact_every=compact_every)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        resolved = _resolved(batch, wh, races)
-        first = pick_per_key(resolved, ENTRY_KEYS, "resultId", last=False)
-        # A lower resultId must win, so the merge keeps the highest negated id.
-        entries.write_batch(first.select(*FACT_KEYS, "team_sk", "season", "points",
-                                         (-F.col("resultId")).alias("_first")), batch_id)
-        touched = first.select("season").distinct()
-        current = entries.read().join(touched, "season", "left_semi")
-        season_wh = Warehouse(wh.dim_driver, wh.dim_team, wh.dim_circuit, wh.dim_race,
-                              wh.dim_status, current)
-        top = championship.final_standings_all_seasons(season_wh)
-        # One row per touched season holding its (at most ten, plus ties) standings rows.
-        board.write_batch(top.select(F.struct(*top.columns).alias("row"), "season")
-                          .groupBy("season").agg(F.collect_list("row").alias("rows")), batch_id)
-
-    query = _writer(results, checkpoint, available_now).foreachBatch(update).start()
+    """Final top ten per season, kept current as deliveries arrive (first delivery counts).
+
+    Work per batch follows the batch: only the seasons of its drivers are updated and written.
+    """
+    totals = KeyedTable(results.sparkSession, output, SEASON_KEYS, compact_every=compact_every)
+    entries = (_resolved(results, wh, races)
+               .join(wh.dim_driver.select("driver_sk", F.col("driver_name").alias("driver")), "driver_sk")
+               .join(wh.dim_team.select("team_sk", F.col("team_name").alias("team")), "team_sk")
+               .join(wh.dim_race.select("race_sk", "race_id", "round"), "race_sk")
+               .select(*SEASON_KEYS, "round", "race_id", "driver_sk", "team", "resultId",
+                       (F.col("points") * 100).cast("bigint").alias("cents")))
+    changed = entries.groupBy(*SEASON_KEYS).applyInPandasWithState(
+        _season_totals, SEASON_TOTALS, "entries string", "update", GroupStateTimeout.NoTimeout)
+    with _state_on_disk(results.sparkSession):
+        query = (_writer(changed, checkpoint, available_now).outputMode("update")
+                 .foreachBatch(lambda batch, batch_id: totals.write_batch(batch, batch_id)).start())
     return StreamRun(query, output)
 
 
-def read_standings(spark: SparkSession, output: str) -> DataFrame:
-    board = KeyedTable(spark, f"{output}/standings", ["season"]).read()
-    return (board.select(F.explode("rows").alias("r"))
-            .select("r.season", "r.rank", "r.driver", "r.team", "r.running_points")
-            .orderBy("season", "rank", "driver", "team"))
+def read_standings(spark: SparkSession, output: str, top: int = 10) -> DataFrame:
+    """The drivers of each season's last round, ranked by their points; at most ``top`` rows a season."""
+    rows = KeyedTable(spark, output, SEASON_KEYS).read(f"{SEASON_TOTALS}, _batch bigint")
+    season = Window.partitionBy("season")
+    last = rows.withColumn("_last", F.max("round").over(season)).where(F.col("round") == F.col("_last"))
+    entries = last.select("season", "driver", F.explode(F.arrays_zip("teams", "running_cents")).alias("e")).select(
+        "season", "driver", F.col("e.teams").alias("team"),
+        (F.col("e.running_cents").cast("decimal(17,0)") / 100).cast("decimal(15,2)").alias("running_points"))
+    ranked = entries.withColumn("rank", F.rank().over(season.orderBy(F.desc("running_points")))).where(F.col("rank") <= top)
+    place = F.row_number().over(season.orderBy("rank", "driver", "team"))
+    return (ranked.withColumn("_place", place).where(F.col("_place") <= top).orderBy("season", "_place")
+            .select("season", "rank", "driver", "team", "running_points"))

@@ -11,7 +11,8 @@ Every ``compact_every`` batches the merged rows are written once more as
 ``compacted=<batch>``; reads then start from the newest committed compaction
 and add only the batch folders after it, so a read touches at most
 ``compact_every`` batch folders however long the stream runs. A compaction
-that stops part-way has no commit marker and is ignored.
+that stops part-way has no commit marker and is ignored; a complete one is never
+written again, so a replayed batch cannot overwrite what it reads.
 """
 
 from __future__ import annotations
@@ -72,5 +73,7 @@ class KeyedTable:
     def compact(self, batch_id: int) -> str:
         """Write the merged rows up to ``batch_id`` as the folder later reads start from."""
         path = f"{self.root}/{COMPACTED_PREFIX}{batch_id:012d}"
+        if files.is_committed(self.spark, path):
+            return path
         self.read().write.mode("overwrite").parquet(path)
         return path

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import logging
 
+import pytest
+from pyspark.sql import functions as F
+
 from paddock.plans.laps import laps_led_by_season
 from paddock.plans.profiling import pit_stop_duration_profile
-from paddock.schemas import DIM_TEAM
+from paddock.schemas import DIM_TEAM, FACT_LINEAGE, FACT_RESULT
 from paddock.sources.store import catalog_columns, register_catalog
 
 
@@ -39,3 +42,38 @@ def test_catalog_lists_columns_in_order(spark, tmp_path, caplog):
     with caplog.at_level(logging.WARNING):
         assert catalog_columns(spark, "no_such_namespace").isEmpty()
     assert "no_such_namespace" in caplog.text
+
+
+def test_a_stopped_registration_leaves_one_whole_load(spark, tmp_path, monkeypatch):
+    def load(number: int) -> dict[str, str]:
+        paths = {}
+        for table, spec in (("dim_team", DIM_TEAM), ("fact_result", FACT_RESULT + FACT_LINEAGE)):
+            paths[table] = str(tmp_path / f"{table}-{number}")
+            row = spark.range(number).select(*[F.lit(number if name in ("team_sk", "season") else None).cast(kind).alias(name)
+                                               for name, kind in spec])
+            writer = row.write.partitionBy("season") if table == "fact_result" else row.write
+            writer.parquet(paths[table])
+        return paths
+
+    def shown() -> list[tuple]:
+        return [tuple(spark.sql(f"SELECT count(*), max(team_sk) FROM switch_test.{t}").first()) for t in ("dim_team", "fact_result")]
+
+    register_catalog(spark, "switch_test", load(1))
+    assert shown() == [(1, 1), (1, 1)]
+    run, two = type(spark).sql, load(2)
+
+    def stops(session, text, *args, **kwargs):
+        if stop_at in text:
+            raise RuntimeError("stopped")
+        return run(session, text, *args, **kwargs)
+    monkeypatch.setattr(type(spark), "sql", stops)
+    for stop_at in ("`fact_result_loads` ADD", "INSERT INTO"):
+        with pytest.raises(RuntimeError):
+            register_catalog(spark, "switch_test", two)
+        assert shown() == [(1, 1), (1, 1)]
+    stop_at = "nothing"
+    register_catalog(spark, "switch_test", two)
+    assert shown() == [(2, 2), (2, 2)]
+    assert spark.table("switch_test.fact_result").where("season = 2").count() == 2
+    assert spark.table("switch_test.dim_team").where("loaded_at is null").isEmpty()
+    assert {c.name: c.description for c in spark.catalog.listColumns("switch_test.fact_result")}["grid"].startswith("Starting slot")

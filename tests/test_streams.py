@@ -114,3 +114,17 @@ def test_stream_is_independent_of_batches_and_restarts(spark, sf_small, tmp_path
     assert got.count() > 0
     if case in ("results_upsert", "pit_counts"):
         assert any(name.startswith("compacted=") for name in os.listdir(output))
+
+
+def test_a_replayed_compacting_batch_keeps_all_rows(spark, tmp_path):
+    from paddock.streaming.keyed_table import KeyedTable
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        table = KeyedTable(spark, str(tmp_path), ["k"], compact_every=2)
+        batches = [spark.createDataFrame([(k, batch) for k in range(batch, batch + 3)], "k int, v int") for batch in range(4)]
+        for batch in (0, 1, 2, 2, 3):
+            table.write_batch(batches[batch], batch)
+        assert {r.k: r.v for r in table.read().collect()} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3, 5: 3}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
