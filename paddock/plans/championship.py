@@ -32,8 +32,14 @@ def _season_entries(wh: Warehouse, season: int | None) -> DataFrame:
     return (fact.select("driver_sk", "team_sk", "race_sk", "season", "points")
             .join(wh.dim_driver.select("driver_sk", F.col("driver_name").alias("driver")),
                   "driver_sk")
-            .join(wh.dim_team.select("team_sk", F.col("team_name").alias("team")), "team_sk")
-            .join(wh.dim_race.select("race_sk", "race_id", "round", "race_name"), "race_sk"))
+            .join(wh.dim_race.select("race_sk", "race_id", "round"), "race_sk"))
+
+
+def last_rounds(wh: Warehouse, season: int | None = None) -> DataFrame:
+    """(season, round): the last round with results of one season or of every season."""
+    fact = wh.fact_result if season is None else wh.fact_result.where(F.col("season") == F.lit(season))
+    return (fact.select("season", "race_sk").distinct().join(wh.dim_race.select("race_sk", "round"), "race_sk")
+            .groupBy("season").agg(F.max("round").alias("round")))
 
 
 BLOCK_RACE_IDS = 1024
@@ -61,18 +67,26 @@ def running_points(entries: DataFrame, block_race_ids: int = BLOCK_RACE_IDS) ->
         F.lag("_last").over(along).alias("_prev_block_last"))
     previous = F.coalesce(F.col("_prev_in_block"), F.col("_prev_block_last"), F.lit(0))
     return local.join(offsets, BLOCK).select(
-        "season", "round", "race_id", "race_name", "driver", "driver_sk", "team",
+        "season", "round", "race_id", "race_sk", "driver", "driver_sk", "team_sk",
         F.col("points").alias("round_points"),
         (F.col("_offset") + F.col("_local")).cast("decimal(15,2)").alias("running_points"),
         (F.col("points") - previous).cast("decimal(6,2)").alias("change"))
 
 
-def progression(wh: Warehouse, season: int | None = None, top: int = 5) -> DataFrame:
-    """Progression rows with their season, for one season or (None) for all seasons."""
+def progression(wh: Warehouse, season: int | None = None, top: int = 5,
+                rounds: DataFrame | None = None) -> DataFrame:
+    """Progression rows with their season, for one season or (None) for all seasons.
+
+    ``rounds`` (season, round) restricts the rows that are ranked. Race and team names are
+    joined to the ranked rows that stay, not to all entries.
+    """
     running = running_points(_season_entries(wh, season))
+    if rounds is not None:
+        running = running.join(rounds, ["season", "round"], "left_semi")
     in_round = Window.partitionBy("season", "round").orderBy(F.col("running_points").desc())
-    ranked = running.withColumn("rank", F.rank().over(in_round))
-    return ranked.where(F.col("rank") <= F.lit(top))
+    ranked = running.withColumn("rank", F.rank().over(in_round)).where(F.col("rank") <= F.lit(top))
+    return (ranked.join(wh.dim_team.select("team_sk", F.col("team_name").alias("team")), "team_sk")
+            .join(wh.dim_race.select("race_sk", "race_name"), "race_sk"))
 
 
 def championship_progression(wh: Warehouse, season: int = 2023, top: int = 5) -> DataFrame:
@@ -93,21 +107,16 @@ def leaders_trajectory(wh: Warehouse, season: int = 2023, n: int = 5) -> DataFra
     """All top-10 progression rows of the n drivers leading after the season's last round."""
     if not 3 <= n <= 10:
         raise ValueError("n must be between 3 and 10")
-    p = progression(wh, season, top=10)
-    last_round = p.agg(F.max("round")).scalar()
-    leaders = (p.where(F.col("round") == last_round)
-               .orderBy(F.col("rank"), F.col("driver"))
-               .limit(n).select("driver"))
-    return (p.join(leaders, "driver", "left_semi")
+    final = progression(wh, season, 10, last_rounds(wh, season))
+    leaders = final.orderBy("rank", "driver").limit(n).select("driver")
+    return (progression(wh, season, top=10).join(leaders, "driver", "left_semi")
             .orderBy("round", "rank", "driver", "race_id")
             .select(*PROGRESSION_COLUMNS))
 
 
 def final_standings(wh: Warehouse, season: int = 2023) -> DataFrame:
     """Top ten after the last round of a season: rank, driver, team, running points."""
-    p = progression(wh, season, top=10)
-    last_round = p.agg(F.max("round")).scalar()
-    return (p.where(F.col("round") == last_round)
+    return (progression(wh, season, 10, last_rounds(wh, season))
             .orderBy("rank", "driver", "team")
             .limit(10)
             .select("rank", "driver", "team", "running_points"))
@@ -115,10 +124,8 @@ def final_standings(wh: Warehouse, season: int = 2023) -> DataFrame:
 
 def final_standings_all_seasons(wh: Warehouse) -> DataFrame:
     """Top ten at the end of every season."""
-    p = progression(wh, None, top=10)
-    last = p.groupBy("season").agg(F.max("round").alias("round"))
     order = Window.partitionBy("season").orderBy("rank", "driver", "team")
-    return (p.join(last, ["season", "round"], "left_semi")
+    return (progression(wh, None, 10, last_rounds(wh))
             .withColumn("_pos", F.row_number().over(order))
             .where(F.col("_pos") <= 10)
             .orderBy("season", "_pos")
