@@ -1,12 +1,13 @@
 """Main text of web pages by deducing each host's page template.
 
-The containers of a page (``article``, ``div.post``, ...) are its tokens, named by
-their path. Containers that occur equally often on the same pages of a host share an
-occurrence vector and form one equivalence class. Classes that span most pages of the
-host make up its template, nested by path; what stands inside them are the slots that
-pages fill with their own text. If the template has an article or main element, that is
-the slot whose text is taken from every page. Otherwise it is the whole page, without
-the texts that the template repeats from page to page.
+The tokens of a page are its containers (``article``, ``div.post``, ...), named by their
+path, and the texts in them. Tokens that occur equally often on the same pages of a host
+share an occurrence vector and form one equivalence class. Classes that span most pages of
+the host make up its template, nested by path. A text in the class of its own container
+stands wherever the container does, so it belongs to the template: menus, notices and
+other fixed text. A container whose texts are in other classes is a slot that pages fill.
+If the template has an article or main element, that is the slot whose text is taken from
+every page. Otherwise it is all slots together.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from hashlib import blake2b
-from types import MappingProxyType
 from zlib import crc32
 
 import pyarrow as pa
@@ -25,10 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.arrays import slices
-from paddock.llm.tables import read_table
+from paddock.llm.lookups import look_up
+from paddock.llm.tables import read_table, stored
 
-#: Share of a host's pages on which the containers of its template, and the texts that it repeats, stand.
+#: Share of a host's pages that the classes of its template span.
 TEMPLATE_SHARE = 0.5
+#: Pages whose text is fixed to this share or more are copies of one page, not filled templates.
+COPIES = 0.8
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:\"[^\"]*\"|'[^']*'|[^>\"'])*/>"
@@ -112,46 +115,47 @@ def article_slot(template: dict[str, int]) -> str:
     return max(named, key=lambda p: (inside(p), -p.count("/"), p), default="")
 
 
-def text_key(texts: list[str]) -> int:
-    """A 64-bit hash of the texts directly in a container; 0 if there are none."""
-    joined = " ".join(t for t in texts if t)
-    return int.from_bytes(blake2b(joined.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True) if joined else 0
+def text_key(text: str) -> int:
+    """A 64-bit hash of a text, never 0."""
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True) or 1
 
 
-def main_text(page: str, slot: str, repeated: Mapping[str, int] = MappingProxyType({})) -> str:
-    """The text in the slot; of a page without that slot, all text that is no side matter.
+def fixed_texts(template: list[Mapping]) -> frozenset[tuple[str, int]]:
+    """The texts of a template as (path, text_key), none if the host's pages are copies of one another.
 
-    Without a slot, a container's text is left out if ``repeated`` has its ``text_key``. A page that
-    would lose half of its text or more is a copy of others rather than filled in, and stays whole.
+    ``template`` has for each container its path, the characters directly in it on all pages, and
+    how many of these are fixed, with the keys of these texts.
     """
+    own = [t for t in template if not is_side_matter(t["path"])]
+    if sum(t["fixed_chars"] for t in own) >= COPIES * sum(t["chars"] for t in own):
+        return frozenset()
+    return frozenset((t["path"], key) for t in own for key in t["fixed"])
+
+
+def main_text(page: str, slot: str, fixed: frozenset[tuple[str, int]] = frozenset()) -> str:
+    """The text in the slot; without one, or on a page that lacks it, all text that is neither side matter nor fixed."""
     found = [(path, text) for path, text in blocks(page) if not is_side_matter(path)]
     if slot and any(path == slot for path, _ in found):
         found = [(path, text) for path, text in found if path == slot or path.startswith(slot + "/")]
-    elif repeated and not slot:
-        direct = defaultdict(list)
-        for path, text in found:
-            if path in repeated:
-                direct[path].append(text)
-        same = {path for path, texts in direct.items() if text_key(texts) == repeated[path]}
-        own = [(path, text) for path, text in found if path not in same]
-        if 2 * sum(len(text) for _, text in own) > sum(len(text) for _, text in found):
-            found = own
+    elif fixed:
+        found = [(path, text) for path, text in found if text and (path, text_key(text)) not in fixed]
     return " ".join(text for _, text in found if text)
 
 
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host, container and text in it: pages, characters, and a hash of how often each page holds the container."""
+    """Per host and token (a container, or a text in it): pages, characters, and a hash of how often each page holds it."""
     for batch in batches:
         found: dict[tuple[str, str, int], list[int]] = defaultdict(lambda: [0, 0, 0])
         for host, key, page in zip(*(batch.column(c).to_pylist() for c in ("host", "key", "html"))):
-            counts, texts = Counter([""]), defaultdict(list)
+            counts, chars = Counter([("", 0)]), Counter()
             for path, text in blocks(page):
-                counts[path] += not text
-                texts[path].append(text)
-            for path, count in counts.items():
-                entry = found[host, path, text_key(texts[path])]
+                token = (path, text_key(text) if text else 0)
+                counts[token] += 1
+                chars[token] += len(text)
+            for (path, text), count in counts.items():
+                entry = found[host, path, text]
                 entry[0] += 1
-                entry[1] += sum(map(len, texts[path]))
+                entry[1] += chars[path, text]
                 entry[2] ^= crc32(f"{key} {count}".encode()) << 31 | crc32(f"{count} {key}".encode()) >> 1
         keys, values = list(found), list(found.values())
         yield pa.RecordBatch.from_arrays(
@@ -161,28 +165,33 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): the containers of each host's valid equivalence classes, with the characters they hold
-    and, if the same text stands in a container on most pages, its ``text_key`` as ``repeated``."""
-    totals = [F.sum("pages").alias("pages"), F.sum("chars").alias("chars"), F.bit_xor("vector").alias("vector")]
-    texts = pages.mapInArrow(_vectors, "host string, path string, text long, pages long, chars long, vector long").groupBy(
-        "host", "path", "text").agg(*totals)
-    tokens = texts.groupBy("host", "path").agg(*totals, F.max(F.when(F.col("text") != 0, F.struct("pages", "text"))).alias("common"))
-    classes = tokens.groupBy("host", "vector", "pages").agg(F.collect_list(F.struct("path", "chars", "common")).alias("members"))
+    """(host, template): the containers of each host's template, with their characters and fixed texts (see ``fixed_texts``).
+
+    Texts are combined per container and vector before classes are formed, so that a host
+    contributes one row per class and container, whatever the number of its pages.
+    """
+    tokens = pages.mapInArrow(_vectors, "host string, path string, text long, pages long, chars long, vector long").groupBy(
+        "host", "path", "text").agg(F.sum("pages").alias("pages"), F.sum("chars").alias("chars"), F.bit_xor("vector").alias("vector"))
+    tokens = stored(tokens, "page-tokens")
     # The empty path stands on every page of a host.
-    total = tokens.where("path = ''").select("host", F.col("pages").alias("all_pages"))
-    valid = classes.join(total, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))
-    often = lambda m: (m["common"]["pages"] > 1) & (m["common"]["pages"] >= TEMPLATE_SHARE * F.col("all_pages"))
-    members = F.transform("members", lambda m: F.struct(
-        m["path"].alias("path"), m["chars"].alias("chars"), F.when(often(m), m["common"]["text"]).alias("repeated")))
-    return valid.select("host", members.alias("members")).groupBy("host").agg(
-        F.array_sort(F.flatten(F.collect_list("members"))).alias("template"))
+    total = tokens.where("path = '' and text = 0").select("host", F.col("pages").alias("all_pages"))
+    containers = tokens.where("text = 0 and path <> ''").join(total, "host").where(
+        (F.col("pages") > 1) & (F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))).select("host", "path", "pages", "vector")
+    texts = tokens.where("text <> 0")
+    chars = texts.groupBy("host", "path").agg(F.sum("chars").alias("chars"))
+    fixed = texts.where("pages > 1").join(containers, ["host", "path", "pages", "vector"], "left_semi").groupBy("host", "path").agg(
+        F.sum("chars").alias("fixed_chars"), F.array_sort(F.collect_list("text")).alias("fixed"))
+    members = containers.join(chars, ["host", "path"], "left").join(fixed, ["host", "path"], "left")
+    return members.groupBy("host").agg(F.array_sort(F.collect_list(F.struct(
+        "path", F.coalesce("chars", F.lit(0)).alias("chars"), F.coalesce("fixed_chars", F.lit(0)).alias("fixed_chars"),
+        F.coalesce("fixed", F.array().cast("array<long>")).alias("fixed")))).alias("template"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per row of ``pages``: page_id, url and ``text``, the page's article.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments
-    are left out, and on hosts without article elements what most pages repeat. White
+    are left out, and on hosts without article elements the fixed texts of the template. White
     space inside a block becomes one space, and blocks are joined by one space. A null
     or empty page has an empty text; pages without a host in their url share one
     template. Other columns are ignored.
@@ -192,19 +201,22 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     templates = host_templates(rows.select("host", F.xxhash64("page_id", "url").alias("key"), "html"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots: dict[str, tuple[str, dict[str, int]]] = {}
+        slots: dict[str, tuple[str, frozenset[tuple[str, int]]]] = {}
         for batch in batches:
             for part in slices(batch, "html"):
                 texts = []
-                for name, template, page in zip(*(part.column(c).to_pylist() for c in ("host", "template", "html"))):
+                for name, template, page in zip(*(part.column(c) for c in ("host", "template", "html"))):
+                    name = name.as_py()
                     if name not in slots:
-                        slots[name] = (article_slot({t["path"]: t["chars"] for t in template if t["path"]}),
-                                       {t["path"]: t["repeated"] for t in template if t["repeated"] is not None})
-                    texts.append(main_text(page, *slots[name]))
+                        found = template.as_py() or []
+                        slots[name] = article_slot({t["path"]: t["chars"] for t in found}), fixed_texts(found)
+                    texts.append(main_text(page.as_py(), *slots[name]))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("page_id"), part.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    return rows.join(templates, "host").mapInArrow(extract, rows.select("page_id", "url").schema.add("text", "string"))
+    # Pages of large hosts, a few thousand at most, stay where they are and meet a broadcast of the templates.
+    return look_up(rows, stored(templates, "templates"), "host").select("page_id", "url", "host", "html", "template").mapInArrow(
+        extract, rows.select("page_id", "url").schema.add("text", "string"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
