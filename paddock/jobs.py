@@ -13,8 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import (
-    championship, circuits, dominance, fact, impact, laps, load, overview, pits, profiling, quality, qualifying, sql,
-    teams, winners,
+    championship, circuits, dominance, fact, impact, laps, load, overview, pits, profiling, quality, qualifying,
+    quarantine, sql, strength, teams, titles, winners,
 )
 from paddock.plans.load import loaded_warehouse
 from paddock.plans.warehouse import Warehouse, dimension_builders, read_warehouse_sources
@@ -416,3 +416,18 @@ def finish_factor_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 def pit_window_by_circuit(spark: SparkSession, source_dir: str) -> DataFrame:
     return pits.pit_window_by_circuit(_warehouse(spark, source_dir),
                                       raw.require_source(spark, source_dir, "pit_stops"))
+
+
+def title_decided(spark: SparkSession, source_dir: str) -> DataFrame:
+    return titles.title_decided(_warehouse(spark, source_dir))
+
+
+def driver_strength(spark: SparkSession, source_dir: str) -> DataFrame:
+    return strength.driver_strength(_warehouse(spark, source_dir))
+
+
+def source_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check every source as delivered; accepted and quarantined rows are published as tables."""
+    found = {name: raw.locate(spark, source_dir, name) for name in quarantine.KEYS}
+    return quarantine.quarantine({name: raw.read_stored(spark, *place) for name, place in found.items() if place},
+                                 TableStore(spark, scratch_path(spark, "quarantine")))
