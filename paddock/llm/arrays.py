@@ -82,7 +82,7 @@ def _powers(size: int, inverse: bool) -> np.ndarray:
 
 def powers(size: int, inverse: bool = False) -> np.ndarray:
     """BASE**0, BASE**1, ... modulo 2**64, or their inverses."""
-    return _powers(max(1 << 22, 1 << int(size).bit_length()), inverse)[:size]
+    return _powers(max(1 << 21, 1 << int(size).bit_length()), inverse)[:size]
 
 
 class PrefixHash:

@@ -28,6 +28,8 @@ SEPARATOR = 0
 TOKENIZER = "word_bpe_49k.json"
 #: Distinct words whose ids a task remembers before it starts anew.
 REMEMBERED_WORDS = 600_000
+#: A control character, which tokenizers take for a word of its own, marks the ends of words.
+MARK = "\x01"
 #: New words whose encodings exist at once.
 LEARNT_TOGETHER = 20_000
 #: Pieces of one length that are numbered together.
@@ -44,8 +46,8 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use all cores
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        own = ((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if not (t.normalized or t.single_word))
-        self.mark_id, self.mark = next(own, (-1, ""))
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark_id = mark[0] if len(mark) == 1 else -1
         self._forget()
 
     def _forget(self) -> None:
@@ -56,10 +58,10 @@ class WordTokenizer:
     def _tokenise(self, words: list[bytes]) -> np.ndarray:
         """Store the ids of words; returns the number of each one's entry.
 
-        Words are joined with a token of the tokenizer's own, which never merges with its
-        neighbours, so that many are encoded at once. Words that hold this token go alone.
+        Many words are encoded at once, each followed by a mark. If a line has other than one
+        mark per word, a word holds it or something that looks like it, and all of them go alone.
         """
-        mark, sizes = self.mark.encode(), []
+        mark, sizes = f" {MARK} ".encode(), []
         for start in range(0, len(words), LEARNT_TOGETHER):
             block = words[start:start + LEARNT_TOGETHER]
             lines = [block[k:k + 256] for k in range(0, len(block), 256)]
@@ -67,7 +69,7 @@ class WordTokenizer:
             for line, encoding in zip(lines, found):
                 ids = np.array(encoding.ids, np.uint32)
                 ends = np.flatnonzero(ids == self.mark_id)
-                if mark and len(ends) == len(line):
+                if len(ends) == len(line):
                     ids, counts = ids[ids != self.mark_id], np.diff(ends, prepend=-1) - 1
                 else:
                     alone = [self.tokenizer.encode(word.decode(), add_special_tokens=False).ids for word in line]
@@ -118,7 +120,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, sepa
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer(tokenizer)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1_000_000):
                 ids, counts = words.encode(part.column("text"))
                 ends = np.cumsum(counts)
                 ids = np.insert(ids, ends, separator).astype("<u4")

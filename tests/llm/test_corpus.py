@@ -107,7 +107,7 @@ def test_pieces_hold_the_ids_of_the_tokenizer(spark, texts):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
     tokenizer = Tokenizer.from_file(path)
-    texts = texts + ["It's <|endoftext|> here<|startoftext|>x  ÉTÉ\tΣΑΣ\r\n", " \n ", "x" * 5000]
+    texts = texts + ["It's <|endoftext|> here<|startoftext|>x  ÉTÉ\tΣΑΣ\r\n", " \n ", "x" * 5000, "a\x01b \x01 c"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
     rows = sorted(packing.token_pieces(docs, path, capacity=100).collect())
     for i, text in enumerate(texts):
