@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import (
-    championship, circuits, dominance, fact, impact, laps, load, overview, pits, profiling, quality, qualifying,
+    battles, championship, circuits, dominance, fact, impact, laps, load, overview, pits, profiling, quality, qualifying,
     quarantine, sql, strength, teams, titles, winners,
 )
 from paddock.plans.load import loaded_warehouse
@@ -431,3 +431,15 @@ def source_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     found = {name: raw.locate(spark, source_dir, name) for name in quarantine.KEYS}
     return quarantine.quarantine({name: raw.read_stored(spark, *place) for name, place in found.items() if place},
                                  TableStore(spark, scratch_path(spark, "quarantine")))
+
+
+def _battle_sources(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+    return [raw.require_source(spark, source_dir, name) for name in ("lap_times", "pit_stops", "races", "circuits")]
+
+
+def overtakes_by_circuit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return battles.overtakes_by_circuit(*_battle_sources(spark, source_dir))
+
+
+def undercut_by_circuit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return battles.undercut_by_circuit(*_battle_sources(spark, source_dir))
