@@ -115,9 +115,11 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
                     names=["doc_id", "toxic", "features"])
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    sample = texts.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(
+    # Of an id with several texts the smallest counts, so the sample is bounded however often ids repeat.
+    texts = texts.groupBy("doc_id", F.col("toxic").cast("int").alias("toxic")).agg(F.min("text").alias("text"))
+    sample = texts.mapInArrow(
         collect, texts.select("doc_id").schema.add("toxic", "integer").add("features", "binary"))
-    found = sorted(sample.collect())  # at most 2 * SAMPLE texts, unless ids repeat
+    found = sorted(sample.collect())  # at most 2 * SAMPLE texts
     weights, bias = fit([r["features"] for r in found], np.array([r["toxic"] for r in found], float))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(sizes) == 2:

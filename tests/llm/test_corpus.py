@@ -163,11 +163,17 @@ def test_mix_meets_targets(docs, empty):
     assert mixing.mix_documents(empty).count() == 0
 
 
-def test_fingerprints_of_equal_texts_are_equal(docs, empty):
-    rows = {r.doc_id: r for r in fingerprints.add_fingerprints(fingerprints.with_next_text(docs), "text", "next_text").collect()}
+def test_fingerprints_of_equal_texts_are_equal(spark, texts):
+    pairs = [(i, t, texts[i - 1], "x") for i, t in enumerate(texts)]
+    rows = {r.doc_id: r for r in fingerprints.add_fingerprints(
+        spark.createDataFrame(pairs, "doc_id long, text string, other string, source string"), "text", "other").collect()}
     assert rows[0].text_fingerprint == rows[1].text_fingerprint != rows[3].text_fingerprint
-    assert rows[1].next_text_likeness == 1 and rows[4].next_text_likeness < 0.1
-    assert fingerprints.with_next_text(empty).count() == 0
+    assert rows[1].other_fingerprint == rows[0].text_fingerprint and rows[1].source == "x"
+    assert rows[1].other_likeness == 1 and rows[4].other_likeness < 0.1
+    # Texts of words in common: the estimate is close to the share of common shingles.
+    for i in (2, 5):
+        bags = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in (texts[i].split(), texts[i - 1].split())]
+        assert abs(rows[i].other_likeness - len(bags[0] & bags[1]) / len(bags[0] | bags[1])) < 0.13
 
 
 def test_token_counts_equal_the_unigram_tokenizer(texts):
