@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import (
-    battles, championship, circuits, dominance, fact, impact, laps, load, overview, pits, profiling, quality, qualifying,
+    battles, championship, circuits, dominance, fact, forecast, impact, laps, load, overview, pits, profiling, quality, qualifying,
     quarantine, sql, strength, teams, titles, winners,
 )
 from paddock.plans.load import loaded_warehouse
@@ -443,3 +443,16 @@ def overtakes_by_circuit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def undercut_by_circuit(spark: SparkSession, source_dir: str) -> DataFrame:
     return battles.undercut_by_circuit(*_battle_sources(spark, source_dir))
+
+
+def win_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.win_forecast(_warehouse(spark, source_dir))
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> None:
+    """Load the warehouse of these sources again, for all jobs that follow.
+
+    Jobs notice changed files by size and time; this is for files that were rewritten
+    with both unchanged.
+    """
+    loaded_warehouse(spark, source_dir, refresh=True)
