@@ -76,8 +76,9 @@ def sorted_windows(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     words = np.ndarray(len(data) + 1, ">u8", padded, strides=(1,))
     hashes = PrefixHash(data)
-    order, same = np.arange(len(starts)), np.zeros(len(starts), bool)
-    todo, group, depth = order.copy(), np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+    # Places in a group's text fit 32 bits, which halves the memory of the largest step.
+    order, same = np.arange(len(starts), dtype=np.int32), np.zeros(len(starts), bool)
+    todo, group, depth = order.copy(), np.zeros(len(starts), np.int32), np.zeros(len(starts), np.int32)
     while len(todo):
         key = words[starts[order[todo]] + depth].astype(np.uint64)
         key >>= (8 * np.maximum(0, 8 - (LENGTH - depth))).astype(np.uint64)
@@ -86,7 +87,7 @@ def sorted_windows(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np
         order[todo], key, group, depth = order[todo][by], key[by], group[by], depth[by]
         new = np.concatenate([[True], (group[1:] != group[:-1]) | (key[1:] != key[:-1])])
         heads = np.flatnonzero(new)
-        run = np.cumsum(new) - 1
+        run = np.cumsum(new, dtype=np.int32) - np.int32(1)
         mine, theirs = starts[order[todo]], starts[order[todo[heads]]][run]
         reach = common_extension(hashes, words, mine, theirs, depth + 8)
         shared = np.minimum.reduceat(reach, heads)[run]
@@ -258,9 +259,9 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         sizes, owners = join("sizes", np.int32), join("owners", np.int64)
         pieces, size = [len(x) for x in sizes], np.concatenate(sizes).astype(np.int64)
         windows = size - LENGTH + 1
-        piece = np.repeat(np.arange(len(size)), windows)
-        offset = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
-        starts = (np.cumsum(size) - size)[piece] + offset
+        piece = np.repeat(np.arange(len(size), dtype=np.int32), windows)
+        offset = np.arange(len(piece), dtype=np.int32) - np.repeat((np.cumsum(windows) - windows).astype(np.int32), windows)
+        starts = (np.cumsum(size) - size).astype(np.int32)[piece] + offset
         order, same = sorted_windows(np.concatenate(join("data", np.uint8)), starts)
         owner = np.concatenate(owners)[piece]
         heads = np.flatnonzero(~same)
