@@ -80,4 +80,4 @@ def test_lookup_keeps_every_row_of_frequent_and_null_keys(spark):
     assert joined.count() == 30_000
     assert joined.where("key = 7 and double = 14").count() == 10_001
     assert joined.where("key is null and double is null").count() == 10_000
-    assert joined.where("double is not null").count() == 10_000 + sum(k % 3 == 1 and k != 7 for k in range(0, 20_000, 7))
+    assert joined.where("double is not null").count() == 10_001 + sum(k % 3 == 1 and k != 7 for k in range(0, 20_000, 7))
