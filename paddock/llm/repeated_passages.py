@@ -119,6 +119,15 @@ def common_extension(hashes: PrefixHash, words: np.ndarray, one: np.ndarray, oth
     return out
 
 
+def _packed(data: np.ndarray) -> bytes:
+    """Compressed bytes: texts are shuffled several times, and shuffles compress them less."""
+    return pa.compress(data.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, decompressed_size=size, codec="zstd", asbytes=True) if size else b"", np.uint8)
+
+
 def _chunks(docs: DataFrame) -> DataFrame:
     """Texts in chunks: (chunk, ids, bounds, data), one row for about 2 MB of UTF-8."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,17 +138,17 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 ids = np.asarray(part.column("id").to_numpy(zero_copy_only=False), np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number]), pa.array([ids.tobytes()]), pa.array([texts.bounds.tobytes()]),
-                     pa.array([texts.data.tobytes()])], names=["chunk", "ids", "bounds", "data"])
+                     pa.array([_packed(texts.data)]), pa.array([len(texts.data)])], names=["chunk", "ids", "bounds", "data", "size"])
                 number += 1
 
-    return stored(docs.mapInArrow(gather, "chunk long, ids binary, bounds binary, data binary"), "chunks")
+    return stored(docs.mapInArrow(gather, "chunk long, ids binary, bounds binary, data binary, size long"), "chunks")
 
 
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Texts, np.ndarray, PrefixHash, Stretches]]:
     for batch in batches:
         for row in range(batch.num_rows):
             values = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
-            texts = Texts(np.frombuffer(values.pop("data"), np.uint8), np.frombuffer(values.pop("bounds"), np.int64))
+            texts = Texts(_unpacked(values.pop("data"), values.pop("size")), np.frombuffer(values.pop("bounds"), np.int64))
             hashes = PrefixHash(texts.data)
             yield values, texts, np.frombuffer(values.pop("ids"), np.int64), hashes, stretches(texts, hashes)
 
@@ -216,7 +225,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"),
                        F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     chunks = _chunks(rows)
-    groups = 1 + (chunks.agg(F.sum(F.octet_length("data"))).first()[0] or 0) // BYTES_PER_GROUP
+    groups = 1 + (chunks.agg(F.sum("size")).first()[0] or 0) // BYTES_PER_GROUP
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for values, _, _, _, runs in _opened(batches):
@@ -250,7 +259,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
                 at = np.repeat(runs.first[part] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
                 for name, value in (("chunk", values["chunk"]), ("group", group), ("places", runs.first[part].tobytes()),
                                     ("sizes", sizes.astype(np.int32).tobytes()), ("owners", owner[part].tobytes()),
-                                    ("data", texts.data[at].tobytes())):
+                                    ("data", _packed(texts.data[at]))):
                     out[name].append(value)
             yield pa.RecordBatch.from_pydict(out, schema=sent)
 
@@ -262,7 +271,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         piece = np.repeat(np.arange(len(size), dtype=np.int32), windows)
         offset = np.arange(len(piece), dtype=np.int32) - np.repeat((np.cumsum(windows) - windows).astype(np.int32), windows)
         starts = (np.cumsum(size) - size).astype(np.int32)[piece] + offset
-        order, same = sorted_windows(np.concatenate(join("data", np.uint8)), starts)
+        data = [_unpacked(x.as_py(), int(s.sum())) for x, s in zip(table.column("data"), sizes)]
+        order, same = sorted_windows(np.concatenate(data), starts)
         owner = np.concatenate(owners)[piece]
         heads = np.flatnonzero(~same)
         first = np.minimum.reduceat(owner[order], heads)[np.cumsum(~same) - 1]
