@@ -48,7 +48,10 @@ BLOCK = ["season", "driver", "round", "_block"]
 
 
 def running_points(entries: DataFrame, block_race_ids: int = BLOCK_RACE_IDS) -> DataFrame:
-    """Running total and change along each (season, driver name) series, by blocks."""
+    """Running total and change along each (season, driver name) series, by blocks.
+
+    Further columns of ``entries`` stay as they came.
+    """
     rows = entries.withColumn("_block", F.floor(F.col("race_id") / F.lit(block_race_ids)))
     in_block = Window.partitionBy(*BLOCK).orderBy("race_id", "driver_sk")
     local = rows.select(
@@ -67,7 +70,7 @@ def running_points(entries: DataFrame, block_race_ids: int = BLOCK_RACE_IDS) ->
         F.lag("_last").over(along).alias("_prev_block_last"))
     previous = F.coalesce(F.col("_prev_in_block"), F.col("_prev_block_last"), F.lit(0))
     return local.join(offsets, BLOCK).select(
-        "season", "round", "race_id", "race_sk", "driver", "driver_sk", "team_sk",
+        *[c for c in entries.columns if c != "points"],
         F.col("points").alias("round_points"),
         (F.col("_offset") + F.col("_local")).cast("decimal(15,2)").alias("running_points"),
         (F.col("points") - previous).cast("decimal(6,2)").alias("change"))

@@ -14,24 +14,22 @@ repeats input. Outputs do not depend on micro-batch boundaries:
 * results_upsert: each batch resolves its deliveries against the static
   dimensions and writes its last delivery per (driver, race); reads keep the
   highest resultId per key, so identical repeats and replays change nothing.
-* standings: a driver's season is the state; each batch updates the seasons of
-  the drivers it holds and writes their totals, and reading ranks these totals.
+* standings: a streaming aggregation keeps the first delivery of every entry;
+  each batch writes the entries it touched, and reading adds up and ranks their points.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paddock.operators.relational import pick_per_key
+from paddock.plans.championship import running_points
 from paddock.plans.fact import ENTRY_KEYS, FACT_COLUMNS, finish_fact, resolve_results
 from paddock.plans.warehouse import Warehouse
 from paddock.sources import files
@@ -158,31 +156,8 @@ def read_results_upsert(spark: SparkSession, output: str) -> DataFrame:
     return KeyedTable(spark, output, FACT_KEYS, version="result_id").read().select(*FACT_COLUMNS)
 
 
-SEASON_KEYS = ["season", "driver"]
-SEASON_TOTALS = ("season smallint, driver string, round smallint, race_ids array<bigint>, driver_sks array<int>, "
-                 "teams array<string>, running_cents array<bigint>")
-
-
-def _season_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add deliveries to the races of one driver name in one season; the first delivery of a race counts.
-
-    The state maps race and driver to the delivery that counts. The result has the entries
-    of the driver's last round with the points up to each, in order of race and driver key.
-    """
-    entries = {tuple(k): v for k, v in json.loads(state.get[0])} if state.exists else {}
-    for batch in batches:
-        for row in batch.itertuples(index=False):
-            place, delivery = (int(row.round), int(row.race_id), int(row.driver_sk)), [int(row.resultId), int(row.cents), row.team]
-            entries[place] = min(entries.get(place, delivery), delivery, key=lambda d: d[0])
-    state.update((json.dumps([[list(k), v] for k, v in entries.items()]),))
-    last, total, shown = max(entries)[0], 0, []
-    for (round_, race_id, driver_sk), (_, cents, team) in sorted(entries.items(), key=lambda e: e[0]):
-        total += cents
-        if round_ == last:
-            shown.append((race_id, driver_sk, team, total))
-    races, drivers, teams, cents = map(list, zip(*shown))
-    yield pd.DataFrame({"season": [key[0]], "driver": [key[1]], "round": [last], "race_ids": [races], "driver_sks": [drivers],
-                        "teams": [teams], "running_cents": [cents]})
+STANDING_KEYS = ["season", "driver", "round", "race_id", "driver_sk"]
+STANDING_ENTRIES = "season smallint, driver string, round smallint, race_id bigint, driver_sk int, team string, points decimal(5,2)"
 
 
 def standings(results: DataFrame, wh: Warehouse, races: DataFrame, output: str,
@@ -190,31 +165,27 @@ def standings(results: DataFrame, wh: Warehouse, races: DataFrame, output: str,
               compact_every: int = COMPACT_EVERY) -> StreamRun:
     """Final top ten per season, kept current as deliveries arrive (first delivery counts).
 
-    Work per batch follows the batch: only the seasons of its drivers are updated and written.
+    Work per batch follows the batch: only the entries that it holds are updated and written.
     """
-    totals = KeyedTable(results.sparkSession, output, SEASON_KEYS, compact_every=compact_every)
+    table = KeyedTable(results.sparkSession, output, STANDING_KEYS, compact_every=compact_every)
     entries = (_resolved(results, wh, races)
                .join(wh.dim_driver.select("driver_sk", F.col("driver_name").alias("driver")), "driver_sk")
                .join(wh.dim_team.select("team_sk", F.col("team_name").alias("team")), "team_sk")
                .join(wh.dim_race.select("race_sk", "race_id", "round"), "race_sk")
-               .select(*SEASON_KEYS, "round", "race_id", "driver_sk", "team", "resultId",
-                       (F.col("points") * 100).cast("bigint").alias("cents")))
-    changed = entries.groupBy(*SEASON_KEYS).applyInPandasWithState(
-        _season_totals, SEASON_TOTALS, "entries string", "update", GroupStateTimeout.NoTimeout)
+               .select(*STANDING_KEYS, "resultId", "team", "points"))
+    first = pick_per_key(entries, STANDING_KEYS, "resultId").drop("resultId")
     with _state_on_disk(results.sparkSession):
-        query = (_writer(changed, checkpoint, available_now).outputMode("update")
-                 .foreachBatch(lambda batch, batch_id: totals.write_batch(batch, batch_id)).start())
+        query = (_writer(first, checkpoint, available_now).outputMode("update")
+                 .foreachBatch(lambda batch, batch_id: table.write_batch(batch, batch_id)).start())
     return StreamRun(query, output)
 
 
 def read_standings(spark: SparkSession, output: str, top: int = 10) -> DataFrame:
     """The drivers of each season's last round, ranked by their points; at most ``top`` rows a season."""
-    rows = KeyedTable(spark, output, SEASON_KEYS).read(f"{SEASON_TOTALS}, _batch bigint")
+    rows = KeyedTable(spark, output, STANDING_KEYS).read(f"{STANDING_ENTRIES}, _batch bigint")
     season = Window.partitionBy("season")
-    last = rows.withColumn("_last", F.max("round").over(season)).where(F.col("round") == F.col("_last"))
-    entries = last.select("season", "driver", F.explode(F.arrays_zip("teams", "running_cents")).alias("e")).select(
-        "season", "driver", F.col("e.teams").alias("team"),
-        (F.col("e.running_cents").cast("decimal(17,0)") / 100).cast("decimal(15,2)").alias("running_points"))
+    last = rows.groupBy("season").agg(F.max("round").alias("round"))
+    entries = running_points(rows).join(last, ["season", "round"], "left_semi")
     ranked = entries.withColumn("rank", F.rank().over(season.orderBy(F.desc("running_points")))).where(F.col("rank") <= top)
     place = F.row_number().over(season.orderBy("rank", "driver", "team"))
     return (ranked.withColumn("_place", place).where(F.col("_place") <= top).orderBy("season", "_place")

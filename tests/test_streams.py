@@ -20,6 +20,7 @@ from paddock import jobs
 from paddock.plans.load import loaded_warehouse
 from paddock.sources.raw import read_source, require_source
 from paddock.streaming import jobs as streams
+from test_warehouse import base_tables, result, write_sources
 
 
 def _cut(src: str, folder: str, parts: int, sort_by: str | None = None) -> list[str]:
@@ -128,3 +129,16 @@ def test_a_replayed_compacting_batch_keeps_all_rows(spark, tmp_path):
         assert {r.k: r.v for r in table.read().collect()} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3, 5: 3}
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_standings_state_holds_one_row_per_entry(spark, tmp_path):
+    """A driver's season is spread over the state, and the first delivery of an entry counts."""
+    results = [result(n, race, driver, points=points) for n, (race, driver, points) in enumerate(
+        [(10, 1, 10.0), (10, 2, 6.0), (11, 1, 4.0), (11, 2, 9.0), (11, 1, 25.0)], start=1)]
+    source = write_sources(tmp_path / "sources", base_tables(results))
+    output = str(tmp_path / "output")
+    run = streams.standings(streams.source_stream(spark, f"{source}/results.parquet", "results"), loaded_warehouse(spark, source),
+                            require_source(spark, source, "races"), output, str(tmp_path / "checkpoint"))
+    state = run.wait().recentProgress[0]["stateOperators"][0]
+    assert state["numRowsTotal"] == 4
+    assert [(r["rank"], float(r["running_points"])) for r in streams.read_standings(spark, output).collect()] == [(1, 15.0), (2, 14.0)]
