@@ -15,6 +15,9 @@ BASE = 0x9E3779B97F4A7C15
 SLICE_BYTES = 2_000_000
 #: Bits of a 64-bit key that number the texts of one slice.
 ROW_BITS = 16
+#: Entries of the tables of powers that every Python worker keeps; a slice of texts fits them.
+POWER_BITS = 21
+POWERS = 1 << POWER_BITS
 
 
 class Texts(NamedTuple):
@@ -73,16 +76,16 @@ def _byte_values() -> np.ndarray:
     return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int, inverse: bool) -> np.ndarray:
-    factor = np.full(size, pow(BASE, -1, 2**64) if inverse else BASE, np.uint64)
-    factor[0] = 1
-    return np.multiply.accumulate(factor)
+@lru_cache(maxsize=2)
+def _powers(inverse: bool) -> np.ndarray:
+    """BASE**0, BASE**1, ... modulo 2**64, or their inverses: POWERS of them, however long the texts are."""
+    return _multiples(pow(BASE, -1, 2**64) if inverse else BASE, POWERS)
 
 
-def powers(size: int, inverse: bool = False) -> np.ndarray:
-    """BASE**0, BASE**1, ... modulo 2**64, or their inverses."""
-    return _powers(max(1 << 21, 1 << int(size).bit_length()), inverse)[:size]
+def _multiples(factor: int, size: int) -> np.ndarray:
+    out = np.full(size, factor, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out, out=out)
 
 
 class PrefixHash:
@@ -90,11 +93,24 @@ class PrefixHash:
 
     def __init__(self, data: np.ndarray):
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_byte_values()[data] * powers(len(data)), out=self.sums[1:])
-        self.inverse = powers(len(data) + 1, inverse=True)
+        for at in range(0, len(data), POWERS):
+            part = _byte_values()[data[at:at + POWERS]]
+            part *= _powers(False)[:len(part)]
+            part *= np.uint64(pow(BASE, at, 2**64))
+            part[:1] += self.sums[at]
+            np.cumsum(part, out=self.sums[at + 1:at + 1 + len(part)])
+        # The inverse power of a place beyond the table is that of its place in a block times that of the block.
+        self.blocks = _multiples(pow(BASE, -POWERS, 2**64), 1 + len(data) // POWERS)
 
     def of(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        return (self.sums[stop] - self.sums[start]) * self.inverse[start]
+        out = self.sums[stop]
+        out -= self.sums[start]
+        if len(self.blocks) == 1:
+            out *= _powers(True)[start]
+        else:
+            out *= _powers(True)[start & (POWERS - 1)]
+            out *= self.blocks[start >> POWER_BITS]
+        return out
 
 
 def word_bounds(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

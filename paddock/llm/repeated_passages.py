@@ -31,6 +31,10 @@ ANCHOR = 18
 PLACE_BITS = 30
 #: Bytes of text for each of the groups by which anchors are dealt out.
 BYTES_PER_GROUP = 8_000_000
+#: Windows that are sorted at once.
+WINDOWS = 1_000_000
+#: First bits of a window's hash by which windows without an equal are told.
+SLOT_BITS = 22
 NO_ID = 2**63 - 1
 
 
@@ -71,11 +75,39 @@ def stretches(texts: Texts, hashes: PrefixHash) -> Stretches:
     return Stretches(first[kept], last[kept], grams[place[first[kept]]])
 
 
-def sorted_windows(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order the LENGTH-byte strings at ``starts``; also tells which equal the one before them."""
+def first_owners(data: np.ndarray, starts: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For each LENGTH-byte string at ``starts``, the smallest owner of an equal one.
+
+    Strings are dealt out by their hashes, which equal ones share, and sorted about WINDOWS
+    at a time, so that memory beyond the text itself hardly depends on their number. Those
+    whose hash shares its first bits with no other have no equal and need no sorting.
+    """
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     words = np.ndarray(len(data) + 1, ">u8", padded, strides=(1,))
-    hashes = PrefixHash(data)
+    hashes, parts = PrefixHash(data), 1 + len(starts) // WINDOWS
+    keys = np.empty(len(starts), np.uint64)
+    for at in range(0, len(starts), WINDOWS):
+        some = starts[at:at + WINDOWS]
+        keys[at:at + WINDOWS] = mix(hashes.of(some, some + LENGTH))
+    part = (keys % np.uint64(parts)).astype(np.uint16)
+    slots = (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+    del keys
+    out = owners.copy()
+    for number in range(parts):
+        mine = np.flatnonzero(part == number)
+        mine = mine[np.bincount(slots[mine], minlength=1 << SLOT_BITS)[slots[mine]] > 1]
+        if len(mine):
+            order, same = sorted_windows(hashes, words, starts[mine])
+            mine = mine[order]
+            out[mine] = np.minimum.reduceat(owners[mine], np.flatnonzero(~same))[np.cumsum(~same) - 1]
+    return out
+
+
+def sorted_windows(hashes: PrefixHash, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order the LENGTH-byte strings at ``starts``; also tells which equal the one before them.
+
+    ``words`` has the eight bytes from each place of the text on.
+    """
     # Places in a group's text fit 32 bits, which halves the memory of the largest step.
     order, same = np.arange(len(starts), dtype=np.int32), np.zeros(len(starts), bool)
     todo, group, depth = order.copy(), np.zeros(len(starts), np.int32), np.zeros(len(starts), np.int32)
@@ -272,12 +304,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         offset = np.arange(len(piece), dtype=np.int32) - np.repeat((np.cumsum(windows) - windows).astype(np.int32), windows)
         starts = (np.cumsum(size) - size).astype(np.int32)[piece] + offset
         data = [_unpacked(x.as_py(), int(s.sum())) for x, s in zip(table.column("data"), sizes)]
-        order, same = sorted_windows(np.concatenate(data), starts)
         owner = np.concatenate(owners)[piece]
-        heads = np.flatnonzero(~same)
-        first = np.minimum.reduceat(owner[order], heads)[np.cumsum(~same) - 1]
-        hit = np.zeros(len(piece), bool)
-        hit[order] = owner[order] > first
+        hit = owner > first_owners(np.concatenate(data), starts, owner)
         masks = np.zeros(len(size), np.uint64)
         np.bitwise_or.at(masks, piece[hit], np.uint64(1) << offset[hit].astype(np.uint64))
         places, cuts = join("places", np.int64), np.cumsum(pieces)[:-1]
