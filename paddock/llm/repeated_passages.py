@@ -103,6 +103,22 @@ def first_owners(data: np.ndarray, starts: np.ndarray, owners: np.ndarray) -> np
     return out
 
 
+def first_copies(data: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For each of the pieces that make up ``data``, the equal one of the smallest owner; all have LENGTH bytes or more."""
+    starts = np.cumsum(sizes) - sizes
+    content = mix(PrefixHash(data).of(starts, starts + sizes)) ^ sizes.astype(np.uint64)
+    order = np.lexsort((owners, content))
+    new = np.concatenate([[True], content[order[1:]] != content[order[:-1]]])
+    leader = np.empty(len(order), np.int64)
+    leader[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    # Pieces whose hashes alone agree stand for themselves.
+    words, equal = np.ndarray(len(data) - 7, ">u8", data, strides=(1,)), sizes == sizes[leader]
+    for at in range(0, int(sizes.max()), 8):
+        place = np.minimum(at, np.minimum(sizes, sizes[leader]) - 8)
+        equal &= words[starts + place] == words[starts[leader] + place]
+    return np.where(equal, leader, np.arange(len(leader)))
+
+
 def sorted_windows(hashes: PrefixHash, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order the LENGTH-byte strings at ``starts``; also tells which equal the one before them.
 
@@ -297,17 +313,22 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     def compared(table: pa.Table) -> pa.Table:
         join = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in table.column(name)]
-        sizes, owners = join("sizes", np.int32), join("owners", np.int64)
+        sizes, owners = join("sizes", np.int32), np.concatenate(join("owners", np.int64))
         pieces, size = [len(x) for x in sizes], np.concatenate(sizes).astype(np.int64)
-        windows = size - LENGTH + 1
-        piece = np.repeat(np.arange(len(size), dtype=np.int32), windows)
+        data = np.concatenate([_unpacked(x.as_py(), int(s.sum())) for x, s in zip(table.column("data"), sizes)])
+        leader = first_copies(data, size, owners)
+        # Of equal pieces, only the windows of the first are sorted.
+        own = np.flatnonzero(leader == np.arange(len(leader)))
+        windows = size[own] - LENGTH + 1
+        piece = np.repeat(own.astype(np.int32), windows)
         offset = np.arange(len(piece), dtype=np.int32) - np.repeat((np.cumsum(windows) - windows).astype(np.int32), windows)
         starts = (np.cumsum(size) - size).astype(np.int32)[piece] + offset
-        data = [_unpacked(x.as_py(), int(s.sum())) for x, s in zip(table.column("data"), sizes)]
-        owner = np.concatenate(owners)[piece]
-        hit = owner > first_owners(np.concatenate(data), starts, owner)
+        owner = owners[piece]
+        hit = owner > first_owners(data, starts, owner)
         masks = np.zeros(len(size), np.uint64)
         np.bitwise_or.at(masks, piece[hit], np.uint64(1) << offset[hit].astype(np.uint64))
+        every = (np.uint64(1) << (size - LENGTH + 1).astype(np.uint64)) - np.uint64(1)
+        masks = np.where(owners > owners[leader], every, masks[leader])
         places, cuts = join("places", np.int64), np.cumsum(pieces)[:-1]
         found = [np.stack([p[m > 0].astype(np.uint64), m[m > 0]]).tobytes() for p, m in zip(places, np.split(masks, cuts))]
         return pa.table({"chunk": table.column("chunk"), "group": table.column("group"), "bits": pa.array(found, pa.binary())})

@@ -38,3 +38,14 @@ def test_windows_sorted_in_parts_find_the_smallest_owner(monkeypatch):
         least[window(at)] = min(least.get(window(at), owner), owner)
     monkeypatch.setattr(repeated_passages, "WINDOWS", 500)
     assert repeated_passages.first_owners(data, starts, owners).tolist() == [least[window(at)] for at in starts]
+
+
+def test_equal_pieces_are_told_by_their_smallest_owner():
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(97, 123, size).astype(np.uint8) for size in (50, 57, 82)]
+    texts.append(texts[2][:57])
+    order = [0, 2, 1, 2, 3, 0, 2]
+    sizes = np.array([len(texts[k]) for k in order])
+    owners = np.array([5, 9, 1, 4, 2, 5, 6])
+    found = repeated_passages.first_copies(np.concatenate([texts[k] for k in order]), sizes, owners)
+    assert found.tolist() == [0, 3, 2, 3, 4, 0, 3]
