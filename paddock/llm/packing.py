@@ -214,7 +214,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     of several pieces of equal length takes which place is arbitrary.
     """
     whole = F.struct("*")
-    rows = stored(pieces.select("length", F.xxhash64(*pieces.columns).alias("order"), whole.alias("piece")), "pieces")
+    kept = stored(pieces.select(F.monotonically_increasing_id().alias("id"), "length",
+                                F.xxhash64(*pieces.columns).alias("order"), whole.alias("piece")), "pieces")
+    # Only lengths are sorted and numbered; the pieces themselves, with their token ids, stay out of it.
+    rows = kept.drop("piece")
     counts = {r["length"]: r["count"] for r in rows.groupBy("length").count().collect()}  # at most ``capacity`` rows
     plan = best_fit_plan(counts, capacity)
     keys = (plan[:, 0] << 44) + plan[:, 1]
@@ -233,8 +236,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("length", "group").orderBy("order"))
     numbered = rows.select("*", group).withColumn("rank", rank).join(
         sizes.select("length", "group", before.alias("before")), ["length", "group"])
-    placed = numbered.select("piece", place("length", F.col("before") + F.col("rank") - 1).alias("place"))
-    return placed.select("piece.*", "place.*")
+    places = numbered.select("id", place("length", F.col("before") + F.col("rank") - 1).alias("place"))
+    # Pieces pass by a table of their places one by one, where a merge join would hold and sort them.
+    return kept.select("id", "piece").join(places.hint("shuffle_hash"), "id").select("piece.*", "place.*")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

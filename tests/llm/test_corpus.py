@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 from zlib import crc32
 
@@ -91,6 +92,16 @@ def test_packing_equals_best_fit_decreasing(docs, empty):
     assert packing.pack_pieces(packing.token_pieces(empty, tokenizer)).count() == 0
 
 
+def test_pieces_are_not_sorted_with_their_token_ids(spark, capsys):
+    rows = [(k // 2, k % 7 + 1, bytearray(4 * (k % 7 + 1))) for k in range(40)] + [(0, 1, bytearray(4))]
+    packed = packing.pack_pieces(spark.createDataFrame(rows, "doc_id long, length long, token_ids binary"), capacity=9)
+    assert sorted(tuple(r)[:3] for r in packed.collect()) == sorted(rows)
+    packed.explain("formatted")
+    steps = re.findall(r"^\(\d+\) (Sort|Window|ArrowEvalPython)\b.*\n((?:.+\n)+)", capsys.readouterr().out, re.M)
+    assert {name for name, _ in steps} == {"Sort", "Window", "ArrowEvalPython"}
+    assert not [name for name, columns in steps if re.search(r"\b(piece|token_ids)#", columns)]
+
+
 def test_texts_with_more_words_than_are_remembered(monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
     samples = [["one two"], ["one " + words(40, 8), "two"], ["one  two three"], [words(30, 9)]]
